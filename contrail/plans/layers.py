@@ -68,6 +68,14 @@ def silver_states(bronze: DataFrame) -> DataFrame:
     return out.select(*SILVER_STATE_COLUMNS)
 
 
+def _distinct_exact(df: DataFrame) -> DataFrame:
+    """Distinct rows, comparing doubles by their exact text so that ``-0.0`` survives
+    (grouping on doubles would fold it into ``0.0``)."""
+    doubles = [c for c, kind in df.dtypes if kind == "double"]
+    as_text = df.withColumns({c: F.col(c).cast("string") for c in doubles}).dropDuplicates()
+    return as_text.withColumns({c: F.col(c).cast("double") for c in doubles}).select(*df.columns)
+
+
 def first_landing(silver: DataFrame) -> DataFrame:
     """Keep each snapshot of each aircraft from the batch that stored it first.
 
@@ -80,7 +88,7 @@ def first_landing(silver: DataFrame) -> DataFrame:
     The least time per key is a partial aggregate (hot keys collapse map-side) and the
     survivors are found with an equi semi-join, which AQE can split when a key is skewed.
     """
-    history = silver.where(F.col("payload_id").isNull()).dropDuplicates()
+    history = _distinct_exact(silver.where(F.col("payload_id").isNull()))
     landed = silver.where(F.col("payload_id").isNotNull())
     rows = history.unionByName(landed)
     first = rows.groupBy("icao24", "snapshot_time").agg(
