@@ -74,11 +74,14 @@ CSV_EXPORT_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+#: Reading back: an unquoted empty field is null and a quoted ``""`` is empty text. The
+#: reader compares each field with ``nullValue`` after unquoting, so a NUL character (which
+#: never occurs in the exported text) stands for the unquoted empty field.
 CSV_IMPORT_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
