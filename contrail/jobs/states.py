@@ -29,7 +29,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = inputs.landed_files(spark, data_dir)
     parsed = payloads.parse_payloads(landed)
     folder = run_folder(spark, "ingest")
-    rows = payloads.flatten_payloads(parsed)
+    rows = payloads.flatten_payloads(landed)
     sink_append(rows, f"{folder}/bronze/states", "ingest_snapshots")
     payloads.quarantine(parsed).write.mode("append").parquet(f"{folder}/bronze/quarantine")
     return spark.read.parquet(f"{folder}/bronze/states")

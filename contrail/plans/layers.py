@@ -6,7 +6,7 @@ They only declare plans; writing is left to :mod:`contrail.sources.tables` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import epoch_to_timestamp, hour_key, nan_to_null, parse_calendar_date, snapshot_time
@@ -85,22 +85,16 @@ def first_landing(silver: DataFrame) -> DataFrame:
     matching null; rows of one batch, or of batches with equal times, never remove each
     other. That is: keep rows whose extraction time is the least of their key.
 
-    The least time per key is a partial aggregate (hot keys collapse map-side) and the
-    survivors are found with an equi semi-join, which AQE can split when a key is skewed.
+    One shuffle on the key serves both steps: the least time is a window over the key,
+    and the exact-duplicate removal that follows is clustered by the same key, so it
+    needs no second exchange. A key group is one aircraft in one snapshot across the
+    batches that fetched it, so its size is bounded by the number of refetches, not by
+    the size of the history.
     """
-    history = _distinct_exact(silver.where(F.col("payload_id").isNull()))
-    landed = silver.where(F.col("payload_id").isNotNull())
-    rows = history.unionByName(landed)
-    first = rows.groupBy("icao24", "snapshot_time").agg(
-        F.min("extraction_timestamp").alias("first_extraction")
-    )
-    r, f = rows.alias("r"), first.alias("f")
-    cond = [
-        F.col("r.icao24").eqNullSafe(F.col("f.icao24")),
-        F.col("r.snapshot_time") == F.col("f.snapshot_time"),
-        F.col("r.extraction_timestamp") == F.col("f.first_extraction"),
-    ]
-    return r.join(f, cond, "left_semi").select(*SILVER_STATE_COLUMNS)
+    by_key = Window.partitionBy("icao24", "snapshot_time")
+    earliest = silver.withColumn("_first", F.min("extraction_timestamp").over(by_key))
+    kept = earliest.where(F.col("extraction_timestamp") == F.col("_first")).drop("_first")
+    return _distinct_exact(kept).select(*SILVER_STATE_COLUMNS)
 
 
 def tidy_registry(bronze_registry: DataFrame) -> DataFrame:

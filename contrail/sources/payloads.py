@@ -69,18 +69,27 @@ def state_vector_columns(vector: Column) -> list[Column]:
     ]
 
 
-def flatten_payloads(parsed: DataFrame) -> DataFrame:
+def flatten_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
     """One Bronze row per state vector of every readable file, in Bronze column order.
 
     ``server_timestamp`` is the file's ``time`` (null when absent) and
     ``extraction_timestamp`` its arrival time ``landed_at``. Nothing is deduplicated.
+    Each body is parsed once, in its own projection: the parsed struct is referenced
+    several times, so the optimizer keeps it materialized instead of inlining the parse
+    into each use, and the snapshot time is taken before the explode rather than once
+    per state vector. The outer explode keeps the optimizer from inferring a
+    ``size(states) > 0`` filter that it would push below the parse (parsing twice); its
+    placeholder rows for unreadable or empty bodies are dropped after the explode.
     """
-    exploded = parsed.where(F.col("status") == OK).select(
-        "payload_id",
-        F.col("landed_at"),
-        F.col("payload.time").alias("_time"),
-        F.posexplode("payload.states").alias("state_index", "_vector"),
-    )
+    parsed = landed.select("payload_id", "landed_at",
+                           F.from_json(F.col(body), PAYLOAD_SCHEMA, _JSON_OPTIONS).alias("_p"))
+    p = F.col("_p")
+    readable = p.isNotNull() & p.getField("_corrupt_record").isNull()
+    listed = parsed.select("payload_id", "landed_at", p.getField("time").alias("_time"),
+                           F.when(readable, p.getField("states")).alias("_states"))
+    exploded = listed.select(
+        "payload_id", "landed_at", "_time", F.posexplode_outer("_states").alias("state_index", "_vector"),
+    ).where(F.col("state_index").isNotNull())
     return exploded.select(
         F.col("payload_id").cast("bigint"),
         F.col("state_index").cast("int"),
@@ -99,7 +108,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def ingest_snapshots(landed: DataFrame) -> DataFrame:
     """Flatten landed files into typed Bronze state rows (the scan and the flattening)."""
-    return flatten_payloads(parse_payloads(landed))
+    return flatten_payloads(landed)
 
 
 def payload_inventory(landed: DataFrame) -> DataFrame:

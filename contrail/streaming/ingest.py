@@ -38,7 +38,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, source: str = "records"
 
 def silver_rows(landed: DataFrame) -> DataFrame:
     """Silver state rows of landed files (flattened and typed as in batch)."""
-    return layers.silver_states(payloads.flatten_payloads(payloads.parse_payloads(landed)))
+    return layers.silver_states(payloads.flatten_payloads(landed))
 
 
 def _run(query) -> None:
@@ -54,8 +54,9 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, silver_dir: str, q
     Both outputs are file sinks, which commit each micro-batch once through their own
     log, so a batch re-run after a failure is not written twice.
     """
-    parsed = payloads.parse_payloads(landed_stream(spark, landing_dir, **source_options))
-    rows = layers.silver_states(payloads.flatten_payloads(parsed))
+    landed = landed_stream(spark, landing_dir, **source_options)
+    parsed = payloads.parse_payloads(landed)
+    rows = layers.silver_states(payloads.flatten_payloads(landed))
     q_rows = (rows.writeStream.format("parquet").partitionBy("snapshot_hour")
               .option("checkpointLocation", f"{checkpoint_dir}/rows")
               .trigger(availableNow=True).start(silver_dir))

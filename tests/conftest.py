@@ -1,7 +1,7 @@
-import math
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from contrail.session import build_session
@@ -34,14 +34,22 @@ def scratch_dir():
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist") and not isinstance(value, str):
         return _norm(value.tolist())
+    try:
+        if pd.isna(value):
+            return None
+    except (TypeError, ValueError):
+        pass
     if hasattr(value, "item") and not isinstance(value, str):
-        return _norm(value.item())
+        value = value.item()
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, (int, float)):
+        value = round(float(value), 6)
+        return int(value) if value.is_integer() else value
     return value
 
 
@@ -52,5 +60,5 @@ def rows_of(frame, columns=None):
     columns = columns or list(frame.columns)
     out = []
     for rec in frame[columns].astype(object).itertuples(index=False):
-        out.append(tuple(str(_norm(None if (isinstance(v, float) and math.isnan(v)) else v)) for v in rec))
+        out.append(tuple(str(_norm(v)) for v in rec))
     return sorted(out)
