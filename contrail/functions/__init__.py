@@ -2,6 +2,8 @@
 
 from contrail.functions.scalars import (
     epoch_to_timestamp,
+    format_day,
+    format_second,
     hour_key,
     is_blank,
     nan_to_null,
@@ -10,6 +12,7 @@ from contrail.functions.scalars import (
     snapshot_time,
     standardize_name,
     tidy_name,
+    to_timestamp_or_null,
     to_boolean,
     to_double,
     to_int,

@@ -105,3 +105,18 @@ def tidy_name(name: str) -> str:
 def standardize_name(name: str) -> str:
     """Lower-case and turn each single space and each dot into ``_``; nothing is removed."""
     return name.lower().replace(" ", "_").replace(".", "_")
+
+
+def to_timestamp_or_null(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a timestamp (optionally with a pattern); null when it does not parse."""
+    return F.try_to_timestamp(_col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(_col(c))
+
+
+def format_day(c: Column | str) -> Column:
+    """A date or timestamp written ``yyyy-MM-dd``."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def format_second(c: Column | str) -> Column:
+    """A timestamp written ``yyyy-MM-dd HH:mm:ss``."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

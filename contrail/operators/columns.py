@@ -123,3 +123,13 @@ def conform_types(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
 def project_gold(df: DataFrame, compact: bool = False) -> DataFrame:
     """The 20 analytic Gold columns in order, or the compact 16-column profile."""
     return df.select(*(GOLD_COMPACT_COLUMNS if compact else GOLD_COLUMNS))
+
+
+def coerce_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Cast the listed columns to text in one projection; nulls stay null."""
+    return df.withColumns({c: _quoted(c).cast("string") for c in columns if c in df.columns})
+
+
+def stamp_extraction_time(df: DataFrame, run_timestamp, column: str = "extraction_timestamp") -> DataFrame:
+    """Add one fixed UTC instant to every row; the caller fixes it once per run."""
+    return df.withColumn(column, F.lit(run_timestamp).cast("timestamp"))

@@ -71,3 +71,13 @@ def scan_registry(records: DataFrame, dump: str | None = None) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def read_registry_csv(spark, path: str) -> DataFrame:
+    """Read registry CSV files on disk with their header, every column as text.
+
+    Same conventions as the record parser: double-quote quoting with doubled quotes inside,
+    quoted line breaks allowed, white space kept, only empty fields null.
+    """
+    return (spark.read.option("header", "true").option("multiLine", "true")
+            .options(**CSV_OPTIONS).csv(path))
