@@ -43,12 +43,14 @@ def sink_append(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Append ``df`` to a table (created when missing); an empty ``df`` raises first.
 
-    Partitioned appends are clustered by the partition columns first, so each hour is
-    written by few tasks instead of every task writing a small file into every hour.
+    Partitioned appends are rebalanced on the partition columns first: each hour is
+    written by few tasks instead of every task writing a small file into every hour, and
+    adaptive execution splits an oversized hour (a backfill) across several tasks and
+    merges tiny ones.
     """
     require_non_empty(df, stage)
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
