@@ -14,6 +14,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Landed-file bodies are CPU-heavy per byte (JSON parsing). A 1 MB open cost lets a
+    # small table of bodies split by row group across cores; large files still get
+    # full-size splits, since the split size is then bound by maxPartitionBytes.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 

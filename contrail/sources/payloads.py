@@ -147,18 +147,24 @@ def payload_inventory(landed: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Read raw landed JSON files, one row per file, in the landed-file layout.
+    """Read raw landed JSON files, one row per file (empty files included), in the
+    landed-file layout.
 
     ``file_name`` is the file's path, ``landed_at`` its modification time, ``payload_id``
-    a 63-bit hash of the path and ``feed`` the name of the folder holding it.
+    a 63-bit hash of the path and ``feed`` the name of the folder holding it. Files are
+    read whole as bytes and decoded as UTF-8, so a truncated file still yields a row and
+    is quarantined like any unreadable body. Spark's file sources skip zero-length files,
+    so an empty file is not seen at all here; in the landed-file table layout an empty
+    body is quarantined.
     """
     reader = spark.readStream if stream else spark.read
-    raw = reader.format("text").option("wholetext", True).load(path)
-    file_path = F.col("_metadata.file_path")
+    if stream:
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    raw = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return raw.select(
-        (F.xxhash64(file_path) & F.lit(0x7FFFFFFFFFFFFFFF)).alias("payload_id"),
-        F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1).alias("feed"),
-        file_path.alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("body"),
+        F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("payload_id"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("feed"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
     )
