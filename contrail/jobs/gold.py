@@ -21,7 +21,9 @@ from contrail.sources.tables import sink_overwrite
 def build_gold_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich all Silver history with Silver aircraft and overwrite the Gold table."""
     path = f"{run_folder(spark, 'gold')}/gold/states_gold"
-    sink_overwrite(inputs.gold(spark, data_dir), path, "build_gold_states")
+    # Gold keeps every Silver row and Silver every Bronze key, so Bronze decides emptiness.
+    sink_overwrite(inputs.gold(spark, data_dir), path, "build_gold_states",
+                   guard=inputs.bronze(spark, data_dir))
     return spark.read.parquet(path)
 
 

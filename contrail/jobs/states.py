@@ -39,7 +39,7 @@ def build_silver_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type all Bronze rows and append them to Silver partitioned by hour; none removed."""
     folder = run_folder(spark, "silver")
     sink_append(inputs.silver_unmerged(spark, data_dir), f"{folder}/silver/states", "build_silver_states",
-                partition_by=["snapshot_hour"])
+                partition_by=["snapshot_hour"], guard=inputs.bronze(spark, data_dir))
     return spark.read.parquet(f"{folder}/silver/states")
 
 

@@ -26,12 +26,14 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def sink_overwrite(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None) -> int:
+                   partition_by: list[str] | None = None, guard: DataFrame | None = None) -> int:
     """Replace a table with ``df``; an empty ``df`` raises before anything is written.
 
+    ``guard`` is an optional cheaper frame that is empty exactly when ``df`` is (such as
+    the stored input of a row-preserving join); checking it avoids evaluating ``df`` twice.
     Returns the number of rows written.
     """
-    require_non_empty(df, stage)
+    require_non_empty(df if guard is None else guard, stage)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -40,15 +42,15 @@ def sink_overwrite(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
 
 
 def sink_append(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None, guard: DataFrame | None = None) -> None:
     """Append ``df`` to a table (created when missing); an empty ``df`` raises first.
 
     Partitioned appends are rebalanced on the partition columns first: each hour is
     written by few tasks instead of every task writing a small file into every hour, and
     adaptive execution splits an oversized hour (a backfill) across several tasks and
-    merges tiny ones.
+    merges tiny ones. ``guard`` is as in :func:`sink_overwrite`.
     """
-    require_non_empty(df, stage)
+    require_non_empty(df if guard is None else guard, stage)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append").format(fmt)
