@@ -63,6 +63,12 @@ def silver_hour_slice(spark: SparkSession, data_dir: str, first_hour: str = "202
     return spark.read.parquet(path).where(F.col("snapshot_hour").between(first_hour, last_hour))
 
 
+def quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files set aside as unreadable: id, feed, name and arrival (bodies omitted)."""
+    parsed = payloads.parse_payloads(inputs.landed_files(spark, data_dir))
+    return payloads.quarantine(parsed).select("payload_id", "feed", "file_name", "landed_at")
+
+
 def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation row per landed file, with the first copy of a repeated body."""
     return payloads.payload_inventory(inputs.landed_files(spark, data_dir))

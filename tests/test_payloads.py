@@ -89,3 +89,14 @@ def test_odd_bodies(spark):
     assert rows[7]["icao24"] == "x1" and rows[7]["position_source"] is None
     bad = payloads.quarantine(payloads.parse_payloads(landed))
     assert sorted(r["payload_id"] for r in bad.collect()) == [4, 5]
+
+
+def test_quarantined_payloads_are_the_corrupt_ones(spark):
+    from contrail.jobs import states
+
+    folder = sf_dir("odd")
+    landed = spark.read.parquet(f"{folder}/state_payloads.parquet")
+    corrupt = {r["payload_id"] for r in payloads.payload_inventory(landed).where("status = 'corrupt'").collect()}
+    got = states.quarantined_payloads(spark, folder)
+    assert got.columns == ["payload_id", "feed", "file_name", "landed_at"]
+    assert {r["payload_id"] for r in got.collect()} == corrupt
