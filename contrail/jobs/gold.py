@@ -44,47 +44,58 @@ def rebuild_gold_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct addresses on each side of the enrichment join, matched and unmatched."""
     return enrich.join_coverage(inputs.silver(spark, data_dir), inputs.aircraft(spark, data_dir))
 
 
 def keys_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State addresses that have a registry record."""
     return enrich.keys_intersect(inputs.silver(spark, data_dir), inputs.aircraft(spark, data_dir))
 
 
 def keys_except(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State addresses without a registry record."""
     return enrich.keys_except(inputs.silver(spark, data_dir), inputs.aircraft(spark, data_dir))
 
 
 def unmatched_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregistered addresses with sightings, first and last snapshot, and a near-miss flag."""
     return enrich.unmatched_aircraft(inputs.silver(spark, data_dir), inputs.aircraft(spark, data_dir))
 
 
 def enrichment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows carrying at least one aircraft attribute, and their share."""
     return enrich.enrichment_rate(inputs.gold(spark, data_dir))
 
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aircraft models on the most Gold rows."""
     return metrics.top_k(inputs.gold(spark, data_dir), "model")
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten manufacturers on the most Gold rows, with their distinct aircraft."""
     return metrics.top_k(inputs.gold(spark, data_dir), "manufacturername",
                          extra=[F.count_distinct("icao24").cast("bigint").alias("n_aircraft")])
 
 
 def model_velocity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, aircraft, mean and top speed, and missing speeds per aircraft model."""
     return metrics.group_speed_stats(inputs.gold(spark, data_dir), "model")
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-null values of every Gold column."""
     return quality.column_cardinality(inputs.gold(spark, data_dir))
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-null values of every Gold column, from one aggregate."""
     return quality.column_cardinality_approx(inputs.gold(spark, data_dir))
 
 
 def gold_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Gold column: nulls, null share, distinct values, all-null and constant flags."""
     return quality.column_profile(inputs.gold(spark, data_dir))
 
 

@@ -69,6 +69,11 @@ def quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.quarantine(parsed).select("payload_id", "feed", "file_name", "landed_at")
 
 
+def feed_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files, snapshots and worst landing delay per feed and hour, gaps included."""
+    return payloads.feed_hour_coverage(inputs.landed_files(spark, data_dir))
+
+
 def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation row per landed file, with the first copy of a repeated body."""
     return payloads.payload_inventory(inputs.landed_files(spark, data_dir))
@@ -99,91 +104,113 @@ def duplicate_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_complete_cases(spark: SparkSession, data_dir: str, columns=("longitude", "latitude")) -> DataFrame:
+    """Silver rows holding every listed column (default: both coordinates)."""
     return cleaning.filter_complete_cases(inputs.silver(spark, data_dir), columns)
 
 
 def filter_valid_range(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFrame:
+    """Silver rows with a plausible speed (> 0), altitude (>= 0), or both."""
     return cleaning.filter_valid_range(inputs.silver(spark, data_dir), mode)
 
 
 def filter_ground_state(spark: SparkSession, data_dir: str, state: str = "airborne") -> DataFrame:
+    """Airborne (default) or grounded Silver rows; unknown ground state is in neither."""
     return cleaning.filter_ground_state(inputs.silver(spark, data_dir), state)
 
 
 def velocity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum and maximum ground speed, with the count and share of missing speeds."""
     return metrics.value_stats(inputs.silver(spark, data_dir), "velocity")
 
 
 def quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact, linearly interpolated 25th, 50th and 75th percentiles of ground speed."""
     return metrics.quartiles_exact(inputs.silver(spark, data_dir), "velocity")
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed quartiles from a mergeable sketch with a small rank error, for large histories."""
     return metrics.quartiles_approx(inputs.silver(spark, data_dir), "velocity")
 
 
 def hourly_velocity_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based speed quartiles and the exact value count per hour partition."""
     return metrics.quartiles_approx(inputs.silver(spark, data_dir), "velocity", by=["snapshot_hour"])
 
 
 def altitude_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum, maximum and missing share of barometric and geometric altitude."""
     return metrics.altitude_stats(inputs.silver(spark, data_dir))
 
 
 def modal_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin country on the most Silver rows, or a fixed text when none has one."""
     return metrics.modal_value(inputs.silver(spark, data_dir), "origin_country")
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: rows by ground state, mean speed and altitude, top country."""
     return metrics.executive_summary(inputs.silver(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten origin countries with the most Silver rows."""
     return metrics.top_k(inputs.silver(spark, data_dir), "origin_country")
 
 
 def country_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, ground-state split, distinct aircraft and airborne share per origin country."""
     return metrics.country_status(inputs.silver(spark, data_dir))
 
 
 def hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, snapshots, distinct aircraft and ground-state split per hour partition."""
     return metrics.hourly_status(inputs.silver(spark, data_dir))
 
 
 def flight_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airborne, grounded and unknown rows with their shares."""
     return metrics.flight_status_split(inputs.silver(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and null share of every Silver column, from one scan."""
     return quality.null_profile(inputs.silver(spark, data_dir))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value domain with row counts of the flag and code columns, null included."""
     return quality.distinct_values(inputs.silver(spark, data_dir), ["on_ground", "spi", "position_source"])
 
 
 def callsign_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callsigns counted as null, non-null, non-empty and non-blank (never trimmed)."""
     return quality.callsign_validity(inputs.silver(spark, data_dir))
 
 
 def position_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with and without both coordinates, and rows missing latitude."""
     return quality.position_completeness(inputs.silver(spark, data_dir))
 
 
 def velocity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty equal-width bins of positive ground speed (the speed chart's data)."""
     return metrics.equal_width_histogram(inputs.silver(spark, data_dir), "velocity", F.col("velocity") > 0)
 
 
 def altitude_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty equal-width bins of non-negative barometric altitude (the altitude chart's data)."""
     return metrics.equal_width_histogram(inputs.silver(spark, data_dir), "baro_altitude",
                                          F.col("baro_altitude") >= 0)
 
 
 def position_density(spark: SparkSession, data_dir: str, cell: float = 10.0) -> DataFrame:
+    """Row counts on a longitude-latitude grid (the position map's data)."""
     return metrics.position_density(inputs.silver(spark, data_dir), cell)
 
 
 def velocity_altitude_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts on an altitude-by-speed grid of plausible rows (the scatter's data)."""
     return metrics.velocity_altitude_density(inputs.silver(spark, data_dir))
 
 

@@ -168,3 +168,37 @@ def read_landed_files(spark: SparkSession, path: str, stream: bool = False) -> D
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def feed_hour_coverage(landed: DataFrame) -> DataFrame:
+    """Per feed and hour, from the feed's first to its last hour: readable landed files,
+    distinct snapshot times and the longest landing delay in seconds.
+
+    A file's hour is that of its snapshot time (its ``time``, else its arrival). Hours
+    without any readable file appear with ``n_files`` 0, so gaps and second fetches stand
+    out. The hour grid is generated per feed from its first and last hour, so it grows
+    with the time span, not with the number of files.
+    """
+    parsed = parse_payloads(landed).where(F.col("status") != CORRUPT)
+    snap = F.date_trunc(
+        "second", F.coalesce(epoch_to_timestamp("payload.time"), F.col("landed_at").cast("timestamp")))
+    files = parsed.select(
+        "feed",
+        F.date_trunc("hour", snap).alias("hour"),
+        snap.alias("snapshot_time"),
+        (F.unix_seconds(F.col("landed_at").cast("timestamp")) - F.unix_seconds(snap)).alias("delay_s"),
+    )
+    per_hour = files.groupBy("feed", "hour").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        F.count_distinct("snapshot_time").cast("bigint").alias("n_snapshots"),
+        F.max("delay_s").cast("bigint").alias("max_delay_s"),
+    )
+    spans = files.groupBy("feed").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    grid = spans.select("feed", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return grid.join(per_hour, ["feed", "hour"], "left").select(
+        "feed",
+        F.date_format("hour", "yyyy-MM-dd-HH").alias("snapshot_hour"),
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce("n_snapshots", F.lit(0)).cast("bigint").alias("n_snapshots"),
+        "max_delay_s",
+    )

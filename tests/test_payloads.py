@@ -100,3 +100,38 @@ def test_quarantined_payloads_are_the_corrupt_ones(spark):
     got = states.quarantined_payloads(spark, folder)
     assert got.columns == ["payload_id", "feed", "file_name", "landed_at"]
     assert {r["payload_id"] for r in got.collect()} == corrupt
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_hour_coverage_matches_python(spark, folder):
+    import datetime as dt
+
+    from contrail.jobs import states
+
+    landed = spark.read.parquet(f"{sf_dir(folder)}/state_payloads.parquet").collect()
+    per = {}
+    for r in landed:
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        snap = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=doc["time"]) if "time" in doc else r["landed_at"]
+        snap = snap.replace(microsecond=0) if "time" not in doc else snap
+        hour = snap.replace(minute=0, second=0, microsecond=0)
+        entry = per.setdefault((r["feed"], hour), [0, set(), None])
+        entry[0] += 1
+        entry[1].add(snap)
+        delay = int((r["landed_at"] - snap).total_seconds() // 1)
+        entry[2] = delay if entry[2] is None else max(entry[2], delay)
+    got = {(r["feed"], r["snapshot_hour"]): (r["n_files"], r["n_snapshots"], r["max_delay_s"])
+           for r in states.feed_hour_coverage(spark, sf_dir(folder)).collect()}
+    for (feed, hour), (n, snaps, delay) in per.items():
+        assert got[(feed, hour.strftime("%Y-%m-%d-%H"))][:2] == (n, len(snaps))
+    feeds = {f for f, _ in per}
+    for feed in feeds:
+        hours = sorted(h for f, h in per if f == feed)
+        span = int((hours[-1] - hours[0]).total_seconds() // 3600) + 1
+        assert sum(1 for f, _ in got if f == feed) == span
+    assert sum(v[0] for v in got.values()) == sum(v[0] for v in per.values())
