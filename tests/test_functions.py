@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from contrail.functions import (
@@ -71,3 +73,23 @@ def test_registry_csv_files(spark, scratch_dir):
     rows = read_registry_csv(spark, path).collect()
     assert rows[0][" Owner "] == 'A "B", C' and rows[0]["icao24"] == " abc" and rows[0]["notes"] == "two\nlines"
     assert rows[1][" Owner "] is None
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_exact_quantiles_match_numpy(spark, buckets):
+    import numpy as np
+
+    from contrail.operators.metrics import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    values = list(np.round(rng.normal(100, 40, 500), 2)) + [0.0] * 300 + [-5.5, 1e6]
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+    qs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    got = exact_quantiles(df, "v", qs, buckets=buckets)
+    ordered = np.sort(np.array(values))
+    for q, g in zip(qs, got):
+        pos = q * (len(ordered) - 1)
+        i = int(pos)
+        lo, hi = ordered[i], ordered[min(i + 1, len(ordered) - 1)]
+        assert g == lo + (pos - i) * (hi - lo)
+    assert exact_quantiles(df.where("v IS NULL"), "v", [0.5]) == [None]
