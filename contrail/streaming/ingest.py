@@ -71,15 +71,18 @@ def top_countries_stream(spark: SparkSession, landing_dir: str, result_dir: str,
                          **source_options) -> None:
     """Row counts per origin country kept in the stream's state store.
 
-    The complete result (one row per country) replaces ``result_dir`` after each
-    micro-batch; :func:`top_countries_view` ranks it.
+    After each micro-batch the complete result (one row per country) is written under
+    ``epoch=<batch id>`` (a replayed batch overwrites its own epoch), so a crash while
+    publishing never damages an earlier result; :func:`top_countries_view` ranks the
+    latest epoch.
     """
     rows = silver_rows(landed_stream(spark, landing_dir, **source_options))
     counts = rows.where(F.col("origin_country").isNotNull()).groupBy("origin_country").agg(
         F.count(F.lit(1)).alias("n"))
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(result_dir))
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -87,8 +90,10 @@ def top_countries_stream(spark: SparkSession, landing_dir: str, result_dir: str,
 
 
 def top_countries_view(spark: SparkSession, result_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` busiest countries from the stream's current counts."""
-    counts = spark.read.parquet(result_dir)
+    """The ``k`` busiest countries from the stream's latest published counts."""
+    published = spark.read.parquet(result_dir)
+    latest = published.agg(F.max("epoch").alias("epoch"))
+    counts = published.join(F.broadcast(latest), "epoch", "left_semi")
     return top_k_from_counts(counts.orderBy(F.col("n").desc(), F.col("origin_country").asc()).limit(k),
                              "origin_country")
 
