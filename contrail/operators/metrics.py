@@ -6,6 +6,7 @@ ends of a histogram) ever reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,45 +70,47 @@ def altitude_stats(df: DataFrame, columns: tuple[str, ...] = ("baro_altitude", "
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], buckets: int = 1024) -> list:
+def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], buckets: int = 256) -> list:
     """Exact linearly interpolated quantiles, computed without gathering the values.
 
     For probability ``q`` over ``n`` sorted values ``x0..x(n-1)`` the result is
-    ``xi + (q(n-1) - i)(x(i+1) - xi)`` with ``i = floor(q(n-1))``. The order statistics
-    are found in three distributed passes, and only bounded results reach the driver:
+    ``xi + (q(n-1) - i)(x(i+1) - xi)`` with ``i = floor(q(n-1))``. The input is reduced
+    once to a count per distinct value (a partial aggregate, so a hot value is one row),
+    kept for the remaining passes; then only bounded results reach the driver:
 
-    1. count per distinct value (a partial aggregate; a hot value is one row), the total,
-       and ``buckets - 1`` value boundaries from a quantile sketch;
-    2. the total count per bucket (``buckets`` rows), whose prefix sums locate the bucket
-       holding each wanted rank;
+    1. the total and ``buckets - 1`` boundaries from a sketch over the distinct values;
+    2. the row total per bucket, whose prefix sums locate the bucket holding each rank;
     3. a running count inside just those buckets, which picks the exact values.
 
-    Sketch boundaries balance buckets by rows, so no single task sorts more than about
-    ``1/buckets`` of the values. Returns one value per probability (None with no values).
+    Boundaries balance buckets by distinct values, so no task orders more than about
+    ``1/buckets`` of them. Returns one value per probability (None with no values).
     """
     x = F.col(column)
-    values = df.where(x.isNotNull()).select(x.cast("double").alias("x"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    head = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", cuts, 10 * buckets).alias("b")).first()
-    n = head["n"]
-    if not n:
-        return [None] * len(probabilities)
-    bounds = sorted(set(head["b"] or []))
-    counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    edge = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    counts = counts.withColumn("bucket", F.size(F.filter(edge, lambda b: b < F.col("x"))))
-    totals = sorted((r["bucket"], r["t"]) for r in counts.groupBy("bucket").agg(F.sum("c").alias("t")).collect())
-    offsets, running = {}, 0
-    for bucket, total in totals:
-        offsets[bucket] = (running, running + total)
-        running += total
-
-    wanted = sorted({rank for q in probabilities for rank in
-                     (int(q * (n - 1)) // 1, min(int(q * (n - 1)) + 1, n - 1))})
-    home = {r: next(b for b, (lo, hi) in offsets.items() if lo <= r < hi) for r in wanted}
-    in_play = counts.where(F.col("bucket").isin(sorted(set(home.values()))))
-    w = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = in_play.withColumn("upto", F.sum("c").over(w)).collect()
+    counts = (df.where(x.isNotNull()).groupBy(x.cast("double").alias("x"))
+              .agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        cuts = [i / buckets for i in range(1, buckets)]
+        head = counts.agg(F.sum("c").alias("n"), F.percentile_approx("x", cuts, 10 * buckets).alias("b")).first()
+        n = head["n"]
+        if not n:
+            return [None] * len(probabilities)
+        bounds = sorted(set(head["b"] or []))
+        edge = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+        keyed = counts.withColumn("bucket", F.size(F.filter(edge, lambda b: b < F.col("x"))))
+        totals = sorted((r["bucket"], r["t"]) for r in keyed.groupBy("bucket").agg(F.sum("c").alias("t")).collect())
+        offsets, running = {}, 0
+        for bucket, total in totals:
+            offsets[bucket] = (running, running + total)
+            running += total
+
+        wanted = sorted({rank for q in probabilities
+                         for rank in (int(q * (n - 1)), min(int(q * (n - 1)) + 1, n - 1))})
+        home = {r: next(b for b, (lo, hi) in offsets.items() if lo <= r < hi) for r in wanted}
+        in_play = keyed.where(F.col("bucket").isin(sorted(set(home.values()))))
+        w = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = in_play.withColumn("upto", F.sum("c").over(w)).collect()
+    finally:
+        counts.unpersist()
     by_bucket: dict[int, list] = {}
     for r in sorted(ranked, key=lambda r: (r["bucket"], r["x"])):
         by_bucket.setdefault(r["bucket"], []).append((r["x"], r["upto"]))
@@ -120,7 +123,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], buck
     out = []
     for q in probabilities:
         pos = q * (n - 1)
-        i = int(pos // 1)
+        i = int(pos)
         lo, hi = value_at(i), value_at(min(i + 1, n - 1))
         out.append(lo + (pos - i) * (hi - lo))
     return out
