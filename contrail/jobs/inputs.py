@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.plans import layers
 from contrail.session import prepare
@@ -86,7 +85,3 @@ def aircraft_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold(spark: SparkSession, data_dir: str, compact: bool = False) -> DataFrame:
     """Gold built lazily from the source tables."""
     return layers.gold_states(silver(spark, data_dir), aircraft(spark, data_dir), compact=compact)
-
-
-def hour_of(ts: str) -> F.Column:
-    return F.date_format(F.col(ts), "yyyy-MM-dd-HH")
