@@ -62,7 +62,7 @@ def list_duplicate_rows(df: DataFrame, key: str, columns: list[str]) -> DataFram
 
 
 def _comparable_text(df: DataFrame, name: str) -> Column:
-    """A column's value as text for exact distinct counting: doubles fold -0.0 into 0.0."""
+    """A column's value as text for sketches: doubles fold -0.0 into 0.0 first."""
     kind = df.schema[name].dataType
     col = _q(name)
     if isinstance(kind, (T.DoubleType, T.FloatType)):
@@ -70,23 +70,49 @@ def _comparable_text(df: DataFrame, name: str) -> Column:
     return col.cast("string")
 
 
+_SLOTS = ["s", "d", "l", "b", "t"]
+
+
+def _typed_value(df: DataFrame, name: str) -> Column:
+    """A column's value in a typed slot, so values compare natively (no text formatting)
+    and columns of different types can share one exploded column. Doubles fold -0.0 into
+    0.0; timestamps compare by instant; other types fall back to text."""
+    kind = df.schema[name].dataType
+    col = _q(name)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        slot, value = "d", col.cast("double") + F.lit(0.0)
+    elif isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        slot, value = "l", col.cast("bigint")
+    elif isinstance(kind, T.BooleanType):
+        slot, value = "b", col
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        slot, value = "t", col.cast("timestamp")
+    else:
+        slot, value = "s", col.cast("string")
+    kinds = {"s": "string", "d": "double", "l": "bigint", "b": "boolean", "t": "timestamp"}
+    return F.struct(*[
+        (value if k == slot else F.lit(None).cast(kinds[k])).alias(k) for k in _SLOTS
+    ])
+
+
 def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact distinct non-null values per column (``column_name``, ``n_distinct``).
 
-    The table is exploded into ``(column, value)`` pairs and grouped once; map-side
+    The table is exploded into ``(column, typed value)`` pairs and grouped once; map-side
     partial aggregation removes repeats before the shuffle, so a column with few values
     (one hot value) stays cheap. Columns with no value get 0.
     """
     columns = columns or df.columns
     pairs = df.select(_rows_of([
-        F.struct(F.lit(c).alias("column_name"), _comparable_text(df, c).alias("value")) for c in columns
-    ])).select("r.*").where(F.col("value").isNotNull())
-    counted = pairs.distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_distinct")
-    )
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), _typed_value(df, c).alias("v"),
+                 _q(c).isNull().alias("missing"))
+        for i, c in enumerate(columns, 1)
+    ])).select("r.*").where(~F.col("missing")).drop("missing")
+    counted = pairs.distinct().groupBy("position", "column_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns, 1)],
                                             "column_name string, position int")
-    return names.join(counted, "column_name", "left").select(
+    return names.join(counted.drop("column_name"), "position", "left").select(
         "column_name", "position", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")
     )
 
