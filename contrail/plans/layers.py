@@ -49,12 +49,18 @@ def bronze_states(history: DataFrame | None, landed: DataFrame | None) -> DataFr
     return out.select(*BRONZE_STATE_COLUMNS)
 
 
-def silver_states(bronze: DataFrame) -> DataFrame:
+def silver_states(bronze: DataFrame, time_source: str = "server", processing_time=None) -> DataFrame:
     """Type Bronze rows and add ``snapshot_time`` and ``snapshot_hour``; no row is removed.
 
     Epoch seconds become UTC timestamps, NaN becomes null, text is never trimmed, and the
-    snapshot time is server time, else extraction time, truncated to the second.
+    snapshot time is server time, else extraction time, truncated to the second. With
+    ``time_source="processing"`` it is instead ``processing_time``, one instant fixed by the
+    caller for the run.
     """
+    if time_source not in ("server", "processing"):
+        raise ValueError("time_source must be server or processing")
+    if time_source == "processing" and processing_time is None:
+        raise ValueError("processing time needs the run's processing_time")
     typed = {
         "time_position": epoch_to_timestamp("time_position"),
         "last_contact": epoch_to_timestamp("last_contact"),
@@ -63,7 +69,11 @@ def silver_states(bronze: DataFrame) -> DataFrame:
         **{c: nan_to_null(F.col(c).cast("double")) for c in _DOUBLES},
     }
     out = bronze.withColumns(typed)
-    out = out.withColumn("snapshot_time", snapshot_time("server_timestamp", "extraction_timestamp"))
+    if time_source == "processing":
+        stamp = F.date_trunc("second", F.lit(processing_time).cast("timestamp"))
+        out = out.withColumn("snapshot_time", stamp)
+    else:
+        out = out.withColumn("snapshot_time", snapshot_time("server_timestamp", "extraction_timestamp"))
     out = out.withColumn("snapshot_hour", hour_key("snapshot_time"))
     return out.select(*SILVER_STATE_COLUMNS)
 

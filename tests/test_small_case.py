@@ -160,3 +160,15 @@ def test_modal_country_fallback(spark):
     assert one(metrics.modal_value(empty, "origin_country"))["top_country"] == "No disponible"
     tie = spark.createDataFrame([("b",), ("a",), ("b",), ("a",)], "origin_country string")
     assert one(metrics.modal_value(tie, "origin_country"))["top_country"] == "a"
+
+
+def test_processing_time_source(spark):
+    import datetime as dt
+
+    bronze = layers.bronze_states(None, small_case.landed_files(spark))
+    run = dt.datetime(2024, 2, 3, 4, 5, 6, 789000)
+    rows = layers.silver_states(bronze, time_source="processing", processing_time=run).collect()
+    assert {r["snapshot_time"] for r in rows} == {dt.datetime(2024, 2, 3, 4, 5, 6)}
+    assert {r["snapshot_hour"] for r in rows} == {"2024-02-03-04"}
+    with pytest.raises(ValueError):
+        layers.silver_states(bronze, time_source="processing")
