@@ -32,7 +32,7 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """Text or number to double; unconvertible text, ``NaN`` and infinities' sources stay null."""
+    """Text or number to double; text that does not convert, and NaN, become null."""
     return nan_to_null(_col(c).try_cast("double"))
 
 
