@@ -15,6 +15,7 @@ from contrail.operators.merge import merge_insert_new
 from contrail.plans import layers
 from contrail.session import run_folder
 from contrail.sources import payloads
+from contrail.sources import tables
 from contrail.sources.tables import sink_append
 
 #: Null-safe key of a stored state row, plus its hour so that only touched partitions are read.
@@ -74,6 +75,13 @@ def feed_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.feed_hour_coverage(inputs.landed_files(spark, data_dir))
 
 
+def silver_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and bytes per hour partition of stored Silver (small-file health)."""
+    path = f"{run_folder(spark, 'layout')}/silver/states"
+    store_silver(spark, data_dir, path)
+    return tables.partition_layout(spark, path, "snapshot_hour")
+
+
 def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation row per landed file, with the first copy of a repeated body."""
     return payloads.payload_inventory(inputs.landed_files(spark, data_dir))

@@ -8,6 +8,7 @@ replaces it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import require_non_empty
 
@@ -108,3 +109,19 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataF
     """Read an export back with the same conventions, every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.schema(schema).options(**CSV_IMPORT_OPTIONS).csv(path)
+
+
+def partition_layout(spark: SparkSession, path: str, partition: str, fmt: str = "parquet") -> DataFrame:
+    """Rows, files and bytes per partition value of a stored table, from file metadata.
+
+    Watches for small files and oversized partitions; one pass over the table's rows.
+    """
+    table = spark.read.format(fmt).load(path)
+    files = table.select(partition, F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.file_size").alias("_size"))
+    per_file = files.groupBy(partition, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
+    return per_file.groupBy(partition).agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        F.sum("_size").cast("bigint").alias("n_bytes"),
+    )

@@ -85,3 +85,14 @@ def test_build_silver_states_stores_every_row(spark):
     stored = states.build_silver_states(spark, folder)
     expected = inputs.silver_unmerged(spark, folder)
     assert rows_of(stored.select(*expected.columns)) == rows_of(expected)
+
+
+def test_silver_partition_layout(spark):
+    folder = sf_dir("sf0.01")
+    layout = states.silver_partition_layout(spark, folder).toPandas()
+    per_hour = inputs.silver(spark, folder).groupBy("snapshot_hour").count().toPandas().set_index("snapshot_hour")
+    assert set(layout.snapshot_hour) == set(per_hour.index)
+    assert layout.n_rows.sum() == per_hour["count"].sum()
+    assert (layout.n_files >= 1).all() and (layout.n_bytes > 0).all()
+    for _, r in layout.iterrows():
+        assert r.n_rows == per_hour.loc[r.snapshot_hour, "count"]
