@@ -91,7 +91,7 @@ def top_countries_stream(spark: SparkSession, landing_dir: str, result_dir: str,
 
 def top_countries_view(spark: SparkSession, result_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest countries from the stream's latest published counts."""
-    published = spark.read.parquet(result_dir)
+    published = _state(spark, result_dir, "origin_country string, n bigint, epoch bigint")
     latest = published.agg(F.max("epoch").alias("epoch"))
     counts = published.join(F.broadcast(latest), "epoch", "left_semi")
     return top_k_from_counts(counts.orderBy(F.col("n").desc(), F.col("origin_country").asc()).limit(k),
@@ -138,13 +138,24 @@ def hourly_status_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     _run(q)
 
 
+_COUNTS_SCHEMA = "snapshot_hour string, n_rows bigint, airborne bigint, grounded bigint, unknown bigint, epoch bigint"
+_SNAPSHOTS_SCHEMA = "snapshot_hour string, snapshot_time timestamp, epoch bigint"
+_AIRCRAFT_SCHEMA = "snapshot_hour string, icao24 string, epoch bigint"
+
+
+def _state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A state table read with its declared schema, so a batch that wrote no rows (and no
+    data files) still reads as an empty table."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def hourly_status_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Combine the epochs of :func:`hourly_status_stream` into one row per hour."""
-    counts = spark.read.parquet(f"{state_dir}/counts").groupBy("snapshot_hour").agg(
+    counts = _state(spark, f"{state_dir}/counts", _COUNTS_SCHEMA).groupBy("snapshot_hour").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "airborne", "grounded", "unknown")])
-    snaps = spark.read.parquet(f"{state_dir}/snapshots").groupBy("snapshot_hour").agg(
+    snaps = _state(spark, f"{state_dir}/snapshots", _SNAPSHOTS_SCHEMA).groupBy("snapshot_hour").agg(
         F.count_distinct("snapshot_time").cast("bigint").alias("n_snapshots"))
-    craft = spark.read.parquet(f"{state_dir}/aircraft").groupBy("snapshot_hour").agg(
+    craft = _state(spark, f"{state_dir}/aircraft", _AIRCRAFT_SCHEMA).groupBy("snapshot_hour").agg(
         F.count_distinct("icao24").cast("bigint").alias("n_aircraft"))
     out = counts.join(snaps, "snapshot_hour", "left").join(craft, "snapshot_hour", "left")
     return out.select("snapshot_hour", "n_rows", F.coalesce("n_snapshots", F.lit(0)).alias("n_snapshots"),

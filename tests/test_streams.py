@@ -69,3 +69,15 @@ def test_enrich_states_stream(spark, scratch_dir):
     expected = layers.gold_states_with_ids(batch_rows(spark, landing), aircraft)
     assert got.count() == 9
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
+
+
+def test_hourly_status_stream_with_no_aircraft_address(spark, scratch_dir):
+    # Made-up snapshot whose only state vector has no address.
+    body = '{"time":1704067200,"states":[[null,"X1      ","Spain",1,2,1.0,2.0,3.0,true,0,0,0,null,4,null,false,0]]}'
+    landing = os.path.join(scratch_dir, "landing")
+    land(landing, "only.json", body)
+    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    ingest.hourly_status_stream(spark, landing, state, ckpt, source="json")
+    rows = [r.asDict() for r in ingest.hourly_status_view(spark, state).collect()]
+    assert rows == [{"snapshot_hour": "2024-01-01-00", "n_rows": 1, "n_snapshots": 1, "n_aircraft": 0,
+                     "airborne": 0, "grounded": 1, "unknown": 0}]
