@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder, which outlive a lost executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from contrail.session import run_folder
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared root and read them back."""
+    folder = run_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
