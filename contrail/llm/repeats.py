@@ -46,12 +46,12 @@ def sliding(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Text, minimizer, digest, start and size of every stretch of ``texts``."""
+    """Text, minimizer, digest, start and size of every stretch, and if it holds its minimizer twice."""
     sizes = np.array([len(t) for t in texts])
     kept = np.flatnonzero(sizes >= length)
     none = np.zeros(0, np.int64)
     if not len(kept):
-        return none, none, none, none, none
+        return none, none, none, none, none, none.astype(bool)
     data = np.frombuffer(b"".join([texts[i] for i in kept]), np.uint8)
     limits = np.r_[0, np.cumsum(sizes[kept])]
     inner = min(INNER, length)
@@ -65,8 +65,13 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     ends = np.r_[starts[1:], len(smallest)] - 1 + length
     inside = ends <= limits[owner + 1]
     starts, ends, owner = starts[inside], ends[inside], owner[inside]
+    # Where one inner string begins twice, the stretch can repeat a part of itself.
+    width = np.arange(length - inner + 1)
+    least = smallest[starts][:, None]
+    first = starts + (hashes[starts[:, None] + width] == least).argmax(axis=1)
+    last = ends - inner - (hashes[(ends - inner)[:, None] - width] == least).argmax(axis=1)
     return (kept[owner], smallest[starts].view(np.int64), strings.hashes(starts, ends).view(np.int64),
-            starts - limits[owner], ends - starts)
+            starts - limits[owner], ends - starts, first != last)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,11 +173,11 @@ def find_stretches(documents: DataFrame, length: int) -> DataFrame:
                 rows = pa.array(row + a)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(rows), batch.column("text_key").take(rows),
-                     *(pa.array(c, kind) for c, kind in zip(found, [pa.int64(), pa.int64(), pa.int32(), pa.int32()]))],
-                    ["doc", "text_key", "minimizer", "digest", "start", "size"])
+                     *(pa.array(c, kind) for c, kind in zip(found, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]))],
+                    ["doc", "text_key", "minimizer", "digest", "start", "size", "twice"])
 
     return documents.select("doc", "text_key", "text").mapInArrow(
-        run, "doc long, text_key long, minimizer long, digest long, start int, size int")
+        run, "doc long, text_key long, minimizer long, digest long, start int, size int, twice boolean")
 
 
 def cut_out(held: DataFrame) -> DataFrame:
@@ -242,10 +247,8 @@ def repeated_spans(texts: DataFrame, length: int, group: int = GROUP) -> DataFra
     ``texts`` has doc and text_key, which together name a text, and text.
     """
     every = written(find_stretches(texts, length), "stretches")
-    # A stretch with more strings than hold one inner string repeats that inner string itself.
-    longest = 2 * length - min(INNER, length)
-    again = (every.groupBy("minimizer").agg(F.count("*").alias("n"), F.max("size").alias("size"))
-             .filter((F.col("n") > 1) | (F.col("size") > longest)).select("minimizer"))
+    again = (every.groupBy("minimizer").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
+             .filter("n > 1 or twice").select("minimizer"))
     places = written(every.join(again, "minimizer"), "shared-stretches")
 
     distinct = places.groupBy("minimizer", "digest").agg(
