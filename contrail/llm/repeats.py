@@ -31,7 +31,7 @@ INNER = 48
 BATCH = 1 << 19
 #: Distinct stretches of one minimizer that a task compares; the strings of larger groups are
 #: counted by their digests.
-GROUP = 50_000
+GROUP = 10_000
 #: Ends every stretch; UTF-8 never holds this byte.
 STOP = 0xFF
 
