@@ -198,7 +198,7 @@ def set_links(percent: int, width: int) -> Callable[[np.ndarray, list[str]], lis
         _, terms = np.unique(np.concatenate(sets), return_inverse=True)
         limits = np.r_[0, np.cumsum(sizes)]
         owner = np.repeat(np.arange(len(sets)), sizes)
-        lists = {"left": len(sets) + 1}
+        lists = {"left": 2 * len(sets)}
 
         def near(i: int, rest: np.ndarray) -> np.ndarray:
             if 2 * len(rest) <= lists["left"]:  # drop the members that have been reached
@@ -245,7 +245,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH)
     wanted = (groups.join(sizes, "component").join(classes.select("node", "text_key"), "node")
               .select("node", F.col("component").alias("grp"), "n", "text_key"))
     wanted = written(wanted, "candidates")
-    texts = documents.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
+    # The candidates grow with the documents, so they are never broadcast.
+    texts = documents.select("text", F.xxhash64("text").alias("text_key")).join(wanted.hint("merge"), "text_key")
     texts = texts.groupBy("node", "grp", "n").agg(F.first("text").alias("text"))
     linked = components(by_group(in_blocks(texts), "text", set_links(percent, width)))
 

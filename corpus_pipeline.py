@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     dropped = written(found.select("doc_id", "text_key").distinct(), "near-duplicates")
     docs = docs.select(*COLUMNS).withColumn("text_key", F.xxhash64("text"))
     same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (docs["text_key"] == dropped["text_key"])
-    return docs.join(dropped, same, "left_anti").select(*COLUMNS)
+    return docs.join(dropped.hint("merge"), same, "left_anti").select(*COLUMNS)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
