@@ -78,12 +78,12 @@ def silver_states(bronze: DataFrame, time_source: str = "server", processing_tim
     return out.select(*SILVER_STATE_COLUMNS)
 
 
-def _distinct_exact(df: DataFrame) -> DataFrame:
-    """Distinct rows, comparing doubles by their exact text so that ``-0.0`` survives
-    (grouping on doubles would fold it into ``0.0``)."""
-    doubles = [c for c, kind in df.dtypes if kind == "double"]
-    as_text = df.withColumns({c: F.col(c).cast("string") for c in doubles}).dropDuplicates()
-    return as_text.withColumns({c: F.col(c).cast("double") for c in doubles}).select(*df.columns)
+def _row_digest(df: DataFrame) -> list:
+    """Two hashes of a whole row, as columns. Nulls count by position, and ``-0.0`` is not ``0.0``."""
+    nulls = [F.isnull(c) for c in df.columns]
+    signs = [F.when(F.col(c) == 0, F.atan2(F.col(c), F.lit(-1.0)) < 0) for c, kind in df.dtypes if kind == "double"]
+    signs = [F.coalesce(s, F.lit(False)) for s in signs]
+    return [F.xxhash64(F.lit(seed), *nulls, *signs, *df.columns) for seed in (1, 2)]
 
 
 def first_landing(silver: DataFrame) -> DataFrame:
@@ -96,15 +96,19 @@ def first_landing(silver: DataFrame) -> DataFrame:
     other. That is: keep rows whose extraction time is the least of their key.
 
     One shuffle on the key serves both steps: the least time is a window over the key,
-    and the exact-duplicate removal that follows is clustered by the same key, so it
-    needs no second exchange. A key group is one aircraft in one snapshot across the
+    and the removal of identical rows, told by a hash of the whole row from before the
+    shuffle, is clustered by the same key. The shuffle therefore carries the key, the batch
+    time, the hash and only those other columns that the caller goes on to use. A key group is one aircraft in one snapshot across the
     batches that fetched it, so its size is bounded by the number of refetches, not by
     the size of the history.
     """
     by_key = Window.partitionBy("icao24", "snapshot_time")
-    earliest = silver.withColumn("_first", F.min("extraction_timestamp").over(by_key))
-    kept = earliest.where(F.col("extraction_timestamp") == F.col("_first")).drop("_first")
-    return _distinct_exact(kept).select(*SILVER_STATE_COLUMNS)
+    same = Window.partitionBy("icao24", "snapshot_time", "_digest", "_second").orderBy("_digest")
+    one, two = _row_digest(silver)
+    hashed = silver.withColumns({"_digest": one, "_second": two})
+    earliest = hashed.withColumn("_first", F.min("extraction_timestamp").over(by_key))
+    kept = earliest.where(F.col("extraction_timestamp") == F.col("_first"))
+    return kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*SILVER_STATE_COLUMNS)
 
 
 def tidy_registry(bronze_registry: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ CORRUPT = "corrupt"
 EMPTY = "empty"
 OK = "ok"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                 "allowSingleQuotes": "false"}
 
 
 def parse_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
@@ -44,9 +45,14 @@ def parse_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("status", status)
 
 
+def server_time(text: Column) -> Column:
+    """The epoch seconds of a file, written as a whole or decimal number or as text; else null."""
+    return epoch_to_timestamp(F.floor(text.try_cast("double")))
+
+
 def _convert(value: Column, kind: str) -> Column:
     if kind == "string":
-        return value
+        return F.when(value != "NaN", value)
     if kind == "bigint":
         return to_long(value)
     if kind == "double":
@@ -94,7 +100,7 @@ def flatten_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
         F.col("payload_id").cast("bigint"),
         F.col("state_index").cast("int"),
         *state_vector_columns(F.col("_vector")),
-        epoch_to_timestamp("_time").alias("server_timestamp"),
+        server_time(F.col("_time")).alias("server_timestamp"),
         F.col("landed_at").cast("timestamp").alias("extraction_timestamp"),
     ).select(*BRONZE_STATE_COLUMNS)
 
@@ -127,7 +133,7 @@ def payload_inventory(landed: DataFrame) -> DataFrame:
         "payload_id",
         "feed",
         "status",
-        F.when(F.col("status") != CORRUPT, epoch_to_timestamp("payload.time")).alias("server_time"),
+        F.when(F.col("status") != CORRUPT, server_time(F.col("payload.time"))).alias("server_time"),
         F.when(ok, F.size(states)).otherwise(F.lit(0)).cast("int").alias("n_states"),
         F.when(ok, F.size(F.filter(sizes, lambda n: n < STATE_VECTOR_LENGTH)))
         .otherwise(F.lit(0)).cast("int").alias("n_short"),
@@ -181,7 +187,7 @@ def feed_hour_coverage(landed: DataFrame) -> DataFrame:
     """
     parsed = parse_payloads(landed).where(F.col("status") != CORRUPT)
     snap = F.date_trunc(
-        "second", F.coalesce(epoch_to_timestamp("payload.time"), F.col("landed_at").cast("timestamp")))
+        "second", F.coalesce(server_time(F.col("payload.time")), F.col("landed_at").cast("timestamp")))
     files = parsed.select(
         "feed",
         F.date_trunc("hour", snap).alias("hour"),

@@ -35,7 +35,8 @@ def sink_overwrite(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
     Returns the number of rows written.
     """
     require_non_empty(df if guard is None else guard, stage)
-    writer = df.write.mode("overwrite").format(fmt)
+    # Partitions that the new rows do not have must go too.
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -135,3 +135,15 @@ def test_feed_hour_coverage_matches_python(spark, folder):
         span = int((hours[-1] - hours[0]).total_seconds() // 3600) + 1
         assert sum(1 for f, _ in got if f == feed) == span
     assert sum(v[0] for v in got.values()) == sum(v[0] for v in per.values())
+
+
+def test_odd_times_keep_the_file(spark):
+    """Made-up bodies whose time is a decimal, text or unreadable, and some that are not JSON objects."""
+    vector = '["abc", "NaN", "X"]'
+    bodies = [f'{{"time": {t}, "states": [{vector}]}}' for t in ("1704067200", "1704067200.0", '"1704067200"', '"soon"', "null")]
+    bodies += ["{'time': 1, 'states': []}", "{", "[]"]
+    rows = [(i, b) for i, b in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, "payload_id long, body string").selectExpr("*", "timestamp'2024-01-02' landed_at")
+    found = {r.payload_id: r for r in payloads.flatten_payloads(landed).selectExpr("*", "unix_timestamp(server_timestamp) t").collect()}
+    assert [found[i].t for i in range(5)] == [1704067200] * 3 + [None] * 2
+    assert len(found) == 5 and found[0].callsign is None

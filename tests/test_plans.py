@@ -1,5 +1,7 @@
 """Plan shape guards: the Silver merge shuffles once and each payload body is parsed once."""
 
+import re
+
 from contrail.jobs import inputs
 from contrail.sources import payloads
 from tests.conftest import sf_dir
@@ -21,3 +23,11 @@ def test_each_body_is_parsed_once(spark):
     assert plan.count("from_json(StructField(time") == 1
     generate_at = plan.index("Generate")
     assert plan.index("from_json(StructField(time") > generate_at
+
+
+def test_a_ranking_shuffles_only_what_it_uses(spark):
+    ranking = inputs.silver(spark, sf_dir("sf0.01")).groupBy("origin_country").count()
+    plan = spark._jvm.PythonSQLUtils.explainString(ranking._jdf.queryExecution(), "formatted")
+    carried = re.search(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(icao24", plan)[1]
+    assert {c.split("#")[0] for c in carried.split(", ")} == {
+        "icao24", "origin_country", "extraction_timestamp", "snapshot_time", "_digest", "_second"}
