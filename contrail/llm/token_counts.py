@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Texts that are split at a time.
 CHUNK = 1000
 NEVER = np.iinfo(np.int32).max

@@ -8,7 +8,7 @@ import json
 import numpy as np
 
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class WordIds:

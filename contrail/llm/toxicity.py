@@ -59,7 +59,7 @@ def weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float,
 
 def example(text: bytes) -> np.ndarray:
     """A text's distinct feature addresses, with the bias last."""
-    return np.append(np.unique(features([text])[1]), 1 << BITS)
+    return np.append(np.unique(features([text])[1]), 1 << BITS).astype(np.int32)
 
 
 def held_out() -> F.Column:
@@ -80,7 +80,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list
              .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("_toxic").alias("_toxic")))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+        examples: list[tuple[np.ndarray, float]] = []
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 examples.append((example((text or "").encode()), float(label)))
