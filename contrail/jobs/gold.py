@@ -37,7 +37,8 @@ def rebuild_gold_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "regold")
     aircraft_path = f"{folder}/silver/aircraft_metadata"
     sink_overwrite(inputs.aircraft(spark, data_dir), aircraft_path, "build_silver_aircraft")
-    updated = merge_upsert(spark, inputs.aircraft_update(spark, data_dir), aircraft_path, "icao24")
+    updated = merge_upsert(spark, inputs.aircraft_update(spark, data_dir), aircraft_path,
+                           "target.icao24 = source.icao24")
     gold = layers.gold_states(inputs.silver(spark, data_dir), updated)
     sink_overwrite(gold, f"{folder}/gold/states_gold", "rebuild_gold_after_update")
     return spark.read.parquet(f"{folder}/gold/states_gold")

@@ -115,7 +115,7 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned update into stored Silver aircraft: replace matches, insert new."""
     path = f"{run_folder(spark, 'upsert')}/silver/aircraft_metadata"
     sink_overwrite(inputs.aircraft(spark, data_dir), path, "build_silver_aircraft")
-    return merge_upsert(spark, inputs.aircraft_update(spark, data_dir), path, "icao24")
+    return merge_upsert(spark, inputs.aircraft_update(spark, data_dir), path, "target.icao24 = source.icao24")
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:

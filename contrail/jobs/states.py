@@ -18,21 +18,14 @@ from contrail.sources import payloads
 from contrail.sources import tables
 from contrail.sources.tables import sink_append
 
-#: Null-safe key of a stored state row, plus its hour so that only touched partitions are read.
-SILVER_MERGE_PREDICATE = (
-    "target.icao24 <=> source.icao24 AND target.snapshot_time = source.snapshot_time "
-    "AND target.snapshot_hour = source.snapshot_hour"
-)
-
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan landed files, quarantine unreadable ones and append typed Bronze rows."""
     landed = inputs.landed_files(spark, data_dir)
     parsed = payloads.parse_payloads(landed)
     folder = run_folder(spark, "ingest")
-    rows = payloads.flatten_payloads(landed)
-    sink_append(rows, f"{folder}/bronze/states", "ingest_snapshots")
     payloads.quarantine(parsed).write.mode("append").parquet(f"{folder}/bronze/quarantine")
+    sink_append(payloads.flatten_payloads(landed), f"{folder}/bronze/states", "ingest_snapshots")
     return spark.read.parquet(f"{folder}/bronze/states")
 
 
@@ -47,7 +40,7 @@ def build_silver_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_silver(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Insert-only merge of the resolved Silver rows into the table at ``path``."""
     source = inputs.silver(spark, data_dir)
-    return merge_insert_new(spark, source, path, SILVER_MERGE_PREDICATE,
+    return merge_insert_new(spark, source, path, layers.SILVER_MERGE_PREDICATE,
                             partition_by=["snapshot_hour"], prune_on="snapshot_hour")
 
 
@@ -88,10 +81,13 @@ def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the newest snapshot time stored in Silver."""
-    silver = inputs.silver(spark, data_dir)
-    newest = silver.agg(F.max("snapshot_time").alias("snapshot_time"))
-    return silver.join(F.broadcast(newest), "snapshot_time", "left_semi").select(*silver.columns)
+    """Rows of the newest snapshot time stored in Silver.
+
+    Merging never removes the last row of a snapshot, so only the newest one is merged.
+    """
+    rows = inputs.silver_unmerged(spark, data_dir)
+    newest = rows.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
+    return layers.first_landing(rows.where(F.col("snapshot_time") == F.timestamp_micros(F.lit(newest).cast("bigint"))))
 
 
 def duplicate_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +216,3 @@ def position_density(spark: SparkSession, data_dir: str, cell: float = 10.0) ->
 def velocity_altitude_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts on an altitude-by-speed grid of plausible rows (the scatter's data)."""
     return metrics.velocity_altitude_density(inputs.silver(spark, data_dir))
-
-
-def bronze_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Bronze rows (history plus landed files), as a DataFrame."""
-    return inputs.bronze(spark, data_dir)
-
-
-def silver_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged Silver rows computed without writing (the input of the metrics)."""
-    return layers.first_landing(inputs.silver_unmerged(spark, data_dir))

@@ -70,6 +70,21 @@ def altitude_stats(df: DataFrame, columns: tuple[str, ...] = ("baro_altitude", "
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def values_at(counts: DataFrame, places: list[tuple[int, int]]) -> DataFrame:
+    """The counted values at some places, each a bucket and a rank inside it: one row a place at most.
+
+    ``counts`` holds bucket, x and c, the rows with value x; ``before`` counts the smaller ones.
+    """
+    smaller = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_play = counts.where(F.col("bucket").isin(sorted({b for b, _ in places})))
+    ranked = in_play.withColumn("before", F.sum("c").over(smaller) - F.col("c"))
+    wanted = F.lit(False)
+    for bucket, place in places:
+        inside = (F.col("before") <= place) & (F.col("before") + F.col("c") > place)
+        wanted = wanted | ((F.col("bucket") == bucket) & inside)
+    return ranked.where(wanted)
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], buckets: int = 256) -> list:
     """Exact linearly interpolated quantiles, computed without gathering the values.
 
@@ -105,20 +120,14 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float], buck
 
         wanted = sorted({rank for q in probabilities
                          for rank in (int(q * (n - 1)), min(int(q * (n - 1)) + 1, n - 1))})
-        home = {r: next(b for b, (lo, hi) in offsets.items() if lo <= r < hi) for r in wanted}
-        in_play = keyed.where(F.col("bucket").isin(sorted(set(home.values()))))
-        w = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = in_play.withColumn("upto", F.sum("c").over(w)).collect()
+        home = {r: next((b, r - lo) for b, (lo, hi) in offsets.items() if lo <= r < hi) for r in wanted}
+        found = values_at(keyed, sorted(home.values())).collect()
     finally:
         counts.unpersist()
-    by_bucket: dict[int, list] = {}
-    for r in sorted(ranked, key=lambda r: (r["bucket"], r["x"])):
-        by_bucket.setdefault(r["bucket"], []).append((r["x"], r["upto"]))
 
     def value_at(rank: int) -> float:
-        bucket = home[rank]
-        local = rank - offsets[bucket][0]
-        return next(v for v, upto in by_bucket[bucket] if local < upto)
+        bucket, place = home[rank]
+        return next(r["x"] for r in found if r["bucket"] == bucket and r["before"] <= place < r["before"] + r["c"])
 
     out = []
     for q in probabilities:

@@ -22,6 +22,15 @@ from contrail.schemas import (
 )
 from contrail.sources.payloads import ingest_snapshots
 
+#: When a stored Silver row keeps a new one out: another batch stored the snapshot of that
+#: aircraft first, or the very row is stored. Rows that a batch brings later still come in.
+SILVER_MERGE_PREDICATE = (
+    "target.icao24 <=> source.icao24 AND target.snapshot_time = source.snapshot_time "
+    "AND target.snapshot_hour = source.snapshot_hour "
+    "AND (NOT target.extraction_timestamp <=> source.extraction_timestamp OR ("
+    + " AND ".join(f"target.{c} <=> source.{c}" for c in SILVER_STATE_COLUMNS) + "))"
+)
+
 _DOUBLES = ["longitude", "latitude", "baro_altitude", "velocity", "true_track", "vertical_rate", "geo_altitude"]
 
 
@@ -86,6 +95,23 @@ def _row_digest(df: DataFrame) -> list:
     return [F.xxhash64(F.lit(seed), *nulls, *signs, *df.columns) for seed in (1, 2)]
 
 
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that go beyond the copies in ``stored``, which has the same columns.
+
+    A row given three times and stored twice is new once, so giving the same rows again
+    adds nothing and a batch that has grown brings only its new rows.
+    """
+    def hashed(df: DataFrame) -> DataFrame:
+        one, two = _row_digest(df)
+        return df.withColumns({"_digest": one, "_second": two})
+
+    held = hashed(stored.select(*rows.columns)).groupBy("_digest", "_second").agg(F.count(F.lit(1)).alias("_held"))
+    same = Window.partitionBy("_digest", "_second").orderBy("_digest")
+    numbered = hashed(rows).withColumn("_copy", F.row_number().over(same))
+    return (numbered.join(held, ["_digest", "_second"], "left")
+            .where(F.col("_copy") > F.coalesce("_held", F.lit(0))).select(*rows.columns))
+
+
 def first_landing(silver: DataFrame) -> DataFrame:
     """Keep each snapshot of each aircraft from the batch that stored it first.
 
@@ -137,34 +163,28 @@ def silver_aircraft(bronze_registry: DataFrame, order: str = "line_id") -> DataF
     )
 
 
-def enrich_left(states: DataFrame, aircraft: DataFrame, attributes: list[str] = AIRCRAFT_ATTRIBUTES,
-                broadcast_rows: int | None = None) -> DataFrame:
+def enrich_left(states: DataFrame, aircraft: DataFrame, attributes: list[str] = AIRCRAFT_ATTRIBUTES) -> DataFrame:
     """Left join states to aircraft on exact ``icao24`` text; null keys never match.
 
-    Attribute names that clash with state columns get the suffix ``_meta``. With
-    ``broadcast_rows`` set, the aircraft side is broadcast only after counting it at or
-    below that many rows; otherwise the join is a shuffle join that adaptive execution
-    turns into a broadcast when the measured aircraft side is small.
+    Attribute names that clash with state columns get the suffix ``_meta``. Adaptive
+    execution broadcasts the aircraft side when its measured size is small.
     """
     renamed = {a: (f"{a}_meta" if a in states.columns else a) for a in attributes}
     dim = aircraft.select(
         F.col("icao24").alias("_aircraft_key"), *[F.col(a).alias(renamed[a]) for a in attributes]
     )
-    if broadcast_rows is not None and dim.count() <= broadcast_rows:
-        dim = F.broadcast(dim)
     joined = states.join(dim, states["icao24"] == dim["_aircraft_key"], "left")
     return joined.drop("_aircraft_key")
 
 
-def gold_states(silver: DataFrame, aircraft: DataFrame, compact: bool = False,
-                broadcast_rows: int | None = None) -> DataFrame:
+def gold_states(silver: DataFrame, aircraft: DataFrame, compact: bool = False) -> DataFrame:
     """Gold: every Silver state row with the six aircraft attributes, projected.
 
     State text columns turn the literal ``nan`` into null before the exact-key join, so
     Gold has exactly one row per Silver row (aircraft keys are unique).
     """
     states = nullify_sentinels(silver, GOLD_TEXT_COLUMNS)
-    return project_gold(enrich_left(states, aircraft, broadcast_rows=broadcast_rows), compact=compact)
+    return project_gold(enrich_left(states, aircraft), compact=compact)
 
 
 def gold_states_with_ids(silver: DataFrame, aircraft: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ declaration here, and the operators select and cast against it.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # The 17 values of one state vector, in wire order, with their Bronze types.
 STATE_VECTOR_FIELDS: list[tuple[str, str]] = [
     ("icao24", "string"),
@@ -57,15 +55,6 @@ SILVER_STATE_FIELDS: list[tuple[str, str]] = [
 ] + [("snapshot_time", "timestamp"), ("snapshot_hour", "string")]
 SILVER_STATE_COLUMNS = [name for name, _ in SILVER_STATE_FIELDS]
 
-#: The logical key of a state row: one aircraft in one snapshot (null matches null).
-STATE_KEY = ["icao24", "snapshot_time"]
-
-#: Registry columns the jobs use, in their tidied spelling.
-REGISTRY_USED_COLUMNS = [
-    "icao24", "registration", "manufacturername", "model", "typecode", "operator",
-    "owner", "built", "engines", "modes", "adsb", "acars",
-]
-
 #: Silver aircraft: one row per icao24, all text, built as yyyy-MM-dd.
 SILVER_AIRCRAFT_COLUMNS = [
     "icao24", "registration", "manufacturername", "model", "typecode", "owner", "built", "engines",
@@ -90,8 +79,3 @@ GOLD_COMPACT_COLUMNS = [
 
 #: Text columns of states in which the literal text ``nan`` stands for a missing value.
 GOLD_TEXT_COLUMNS = ["icao24", "callsign", "origin_country", "squawk"]
-
-
-def struct_of(fields: list[tuple[str, str]]) -> T.StructType:
-    """A StructType from ``(name, ddl type)`` pairs."""
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields))

@@ -21,6 +21,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that name the folders of a stored table, outermost first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: list[str] = []
+    while True:
+        inner = next((s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()), None)
+        if inner is None:
+            return found
+        found.append(inner.getName().split("=")[0])
+        folder = inner
+
+
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read every partition of a layer table."""
     return spark.read.format(fmt).load(path)

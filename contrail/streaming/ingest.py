@@ -18,11 +18,6 @@ from contrail.plans import layers
 from contrail.schemas import LANDED_FILE_SCHEMA
 from contrail.sources import payloads
 
-SILVER_MERGE_PREDICATE = (
-    "target.icao24 <=> source.icao24 AND target.snapshot_time = source.snapshot_time "
-    "AND target.snapshot_hour = source.snapshot_hour"
-)
-
 
 def landed_stream(spark: SparkSession, landing_dir: str, source: str = "records",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -175,7 +170,7 @@ def merge_new_states_stream(spark: SparkSession, landing_dir: str, silver_dir: s
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         resolved = layers.first_landing(batch)
-        merge_insert_new(spark, resolved, silver_dir, SILVER_MERGE_PREDICATE,
+        merge_insert_new(spark, resolved, silver_dir, layers.SILVER_MERGE_PREDICATE,
                          partition_by=["snapshot_hour"], prune_on="snapshot_hour")
 
     q = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)

@@ -93,3 +93,11 @@ def test_exact_quantiles_match_numpy(spark, buckets):
         lo, hi = ordered[i], ordered[min(i + 1, len(ordered) - 1)]
         assert g == lo + (pos - i) * (hi - lo)
     assert exact_quantiles(df.where("v IS NULL"), "v", [0.5]) == [None]
+
+
+def test_one_row_at_most_for_each_wanted_rank(spark):
+    from contrail.operators.metrics import values_at
+
+    counts = spark.range(10_000).selectExpr("cast(id % 2 as int) bucket", "cast(id as double) x", "2L c")
+    found = values_at(counts, [(0, 0), (0, 1), (1, 5001)]).collect()
+    assert sorted((r["bucket"], r["x"], r["before"]) for r in found) == [(0, 0.0, 0), (1, 5001.0, 5000)]

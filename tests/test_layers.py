@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.jobs import gold, inputs, states
 from contrail.operators import enrich, metrics
-from contrail.plans import layers
+from contrail.plans import etl, layers
 from tests.conftest import rows_of, sf_dir
 
 
@@ -81,6 +81,25 @@ def test_run_etl_twice_leaves_tables_unchanged(spark, scratch_dir):
     assert first["gold/states_gold"] == first["silver/states"] == inputs.silver(spark, sf_dir("odd")).count()
 
 
+def test_run_etl_in_parts_equals_one_load(spark, scratch_dir):
+    ts = dt.datetime(2026, 12, 1, 0, 0, 0)
+    history = inputs.history(spark, sf_dir("odd"))
+    batches = history.where("icao24 is not null").groupBy("extraction_timestamp").count().orderBy(
+        F.desc("count"), "extraction_timestamp")
+    split = history.join(batches.limit(1), "extraction_timestamp", "left_semi")
+    time = F.unix_micros(F.col("extraction_timestamp").cast("timestamp"))
+    cut = split.select(time).first()[0]
+    early = history.where((time < cut) | ((time == cut) & (F.pmod(F.xxhash64("icao24", "callsign"), F.lit(2)) == 0)))
+    assert 0 < early.where(time == cut).count() < split.count()
+
+    records = inputs.registry_records(spark, sf_dir("odd"))
+    etl.run_etl(spark, records, early, None, f"{scratch_dir}/parts", ts, inputs.full_dump(records))
+    parts = gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/parts", ts).collect()
+    assert parts == gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/whole", ts).collect()
+    stored, whole = (spark.read.parquet(f"{scratch_dir}/{name}/silver/states") for name in ("parts", "whole"))
+    assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
+
+
 def test_csv_export_round_trip(spark):
     exported = gold.export_gold_csv(spark, sf_dir("sf0.01"))
     original = inputs.gold(spark, sf_dir("sf0.01"))
