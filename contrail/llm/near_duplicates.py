@@ -25,9 +25,11 @@ VALUES, CHUNKS = 64, 16
 #: Signatures with more different values than this are not compared further; for sets with a
 #: similarity of 0.75 that happens about five times in a million.
 DISTANCE = 2 * CHUNKS - 1
-#: Members of a group that meet in one task. Larger groups are cut into blocks, and each two
+#: Signatures of a group that meet in one task. Larger groups are cut into blocks, and each two
 #: blocks meet.
 BLOCK = 10_000
+#: The same for the full sets of a group, counted in shingles, as texts may be of any length.
+SHINGLES = 2_000_000
 
 _turns = np.random.default_rng(11).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,14 +103,15 @@ def chunk_keys(classes: DataFrame) -> DataFrame:
 
 
 def in_blocks(rows: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Copies of ``rows`` (grp, n members, node) such that each two members of a group meet.
+    """Copies of ``rows`` (grp, n, node) such that each two members of a group meet.
 
-    Adds ``task``. A group of up to ``block`` members has one task, a larger one a task for
-    each pair of its blocks.
+    Adds ``task``. ``n`` is the size of the whole group. Up to ``block`` it has one task, beyond
+    that a task for each two of its blocks, where the members of one block meet as well.
     """
     parts = F.ceil(F.col("n") / block).cast("long")
     own = F.pmod(F.xxhash64("node"), parts)
-    met = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: F.least(own, x) * parts + F.greatest(own, x))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: (parts == 1) | (x != own))
+    met = F.transform(others, lambda x: F.least(own, x) * parts + F.greatest(own, x))
     return rows.withColumn("task", F.explode(met))
 
 
@@ -230,7 +233,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH)
     """
     sets = written(described(documents), "shingle-sets")
     classes = sets.filter("n_shingles > 0").groupBy("node").agg(
-        F.first("signature").alias("signature"), F.min("text_key").alias("text_key"))
+        F.first("signature").alias("signature"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"))
     keyed = chunk_keys(classes)
     # Keys with the same members are one bucket.
     buckets = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").bitwiseAND((1 << 40) - 1)).alias("sum"),
@@ -241,14 +244,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH)
                      signature_links, close_to_first)
     groups = written(components(close), "signature-groups")
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    wanted = (groups.join(sizes, "component").join(classes.select("node", "text_key"), "node")
-              .select("node", F.col("component").alias("grp"), "n", "text_key"))
+    grouped = groups.join(classes.select("node", "text_key", "n_shingles"), "node")
+    sizes = grouped.groupBy("component").agg(F.sum("n_shingles").alias("n"))
+    wanted = grouped.join(sizes, "component").select("node", F.col("component").alias("grp"), "n", "text_key")
     wanted = written(wanted, "candidates")
     # The candidates grow with the documents, so they are never broadcast.
     texts = documents.select("text", F.xxhash64("text").alias("text_key")).join(wanted.hint("merge"), "text_key")
     texts = texts.groupBy("node", "grp", "n").agg(F.first("text").alias("text"))
-    linked = components(by_group(in_blocks(texts), "text", set_links(percent, width)))
+    linked = components(by_group(in_blocks(texts, SHINGLES), "text", set_links(percent, width)))
 
     placed = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

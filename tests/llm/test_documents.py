@@ -84,6 +84,7 @@ def test_near_duplicates_in_loose_groups(spark, monkeypatch):
     expected = brute_components(rows)
     assert found_components(documents) == expected
     monkeypatch.setattr(near_duplicates.in_blocks, "__defaults__", (7,))  # groups that fill several blocks
+    monkeypatch.setattr(near_duplicates, "SHINGLES", 300)
     assert found_components(documents) == expected
 
 
