@@ -31,7 +31,7 @@ STATE_VECTOR_LENGTH = len(STATE_VECTOR_FIELDS)
 
 #: A landed snapshot file: epoch-second ``time`` and a list of positional state vectors.
 #: Every scalar, ``time`` too, is kept as text so that one odd value does not lose the file; ``sensors`` stays JSON text.
-PAYLOAD_SCHEMA = "time string, states array<array<string>>, _corrupt_record string"
+PAYLOAD_SCHEMA = "struct<time: string, states: array<array<string>>>"
 
 #: The table of landed files (one row per file, its bytes in ``body``).
 LANDED_FILE_SCHEMA = "payload_id bigint, feed string, file_name string, landed_at timestamp_ntz, body string"

@@ -27,19 +27,39 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_re
                  "allowSingleQuotes": "false"}
 
 
+def with_payload(landed: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``payload`` (time and states), null unless the body is exactly one JSON object.
+
+    The parser stops after a first object, so the body is read as the only element of a list,
+    where anything behind the object shows. Bodies that fail are read once more with each
+    state vector on its own: a vector that is not a list becomes null and the others stay.
+    """
+    wrapped = F.concat(F.lit('{"file":['), F.col(body), F.lit("]}"))
+
+    def parsed(schema: str) -> Column:
+        return F.from_json(wrapped, f"file array<{schema}>, _corrupt_record string", _JSON_OPTIONS)
+
+    def only(file: Column) -> Column:
+        whole = file.getField("_corrupt_record").isNull() & (F.size(file.getField("file")) == 1)
+        return F.when(whole, F.get(file.getField("file"), F.lit(0)))
+
+    read = landed.withColumn("_strict", parsed(PAYLOAD_SCHEMA))
+    failed = F.col("_strict._corrupt_record").isNotNull()
+    read = read.withColumn("_loose", F.when(failed, parsed("struct<time: string, states: array<string>>")))
+    loose = only(F.col("_loose"))
+    vectors = F.transform(loose.getField("states"), lambda v: F.from_json(v, "array<string>", _JSON_OPTIONS))
+    repaired = F.when(loose.isNotNull(), F.struct(loose.getField("time").alias("time"), vectors.alias("states")))
+    return read.withColumn("payload", F.coalesce(only(F.col("_strict")), repaired)).drop("_strict", "_loose")
+
+
 def parse_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
     """Add ``payload`` (the parsed struct) and ``status`` (ok, empty or corrupt) columns.
 
     corrupt: the body is not one JSON object (truncated, empty, or another JSON value);
     empty: readable but ``states`` is null, ``[]`` or absent; ok: at least one state.
     """
-    payload = F.from_json(F.col(body), PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    parsed = landed.withColumn("payload", payload)
-    corrupt = (
-        F.col("payload").isNull()
-        | F.col("payload._corrupt_record").isNotNull()
-        | ~F.coalesce(F.col(body).rlike(r"\S"), F.lit(False))
-    )
+    parsed = with_payload(landed, body)
+    corrupt = F.col("payload").isNull()
     has_states = F.coalesce(F.size("payload.states"), F.lit(0)) > 0
     status = F.when(corrupt, F.lit(CORRUPT)).when(has_states, F.lit(OK)).otherwise(F.lit(EMPTY))
     return parsed.withColumn("status", status)
@@ -87,12 +107,8 @@ def flatten_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
     ``size(states) > 0`` filter that it would push below the parse (parsing twice); its
     placeholder rows for unreadable or empty bodies are dropped after the explode.
     """
-    parsed = landed.select("payload_id", "landed_at",
-                           F.from_json(F.col(body), PAYLOAD_SCHEMA, _JSON_OPTIONS).alias("_p"))
-    p = F.col("_p")
-    readable = p.isNotNull() & p.getField("_corrupt_record").isNull()
-    listed = parsed.select("payload_id", "landed_at", p.getField("time").alias("_time"),
-                           F.when(readable, p.getField("states")).alias("_states"))
+    listed = with_payload(landed, body).select(
+        "payload_id", "landed_at", F.col("payload.time").alias("_time"), F.col("payload.states").alias("_states"))
     exploded = listed.select(
         "payload_id", "landed_at", "_time", F.posexplode_outer("_states").alias("state_index", "_vector"),
     ).where(F.col("state_index").isNotNull())

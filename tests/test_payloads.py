@@ -147,3 +147,17 @@ def test_odd_times_keep_the_file(spark):
     found = {r.payload_id: r for r in payloads.flatten_payloads(landed).selectExpr("*", "unix_timestamp(server_timestamp) t").collect()}
     assert [found[i].t for i in range(5)] == [1704067200] * 3 + [None] * 2
     assert len(found) == 5 and found[0].callsign is None
+
+
+def test_one_bad_vector_keeps_the_file_and_trailing_content_does_not(spark):
+    """Made-up bodies: elements of ``states`` that are no lists, and content after the object."""
+    good = '{"time": 60, "states": [["a1"]]}'
+    bodies = ['{"time": 60, "states": [["a1", "X"], 5, {"b": 1}, null, ["a2", null, "Y"]]}',
+              good + " more", good + good, good + "," + good, good + "]", good + " \n", " "]
+    landed = small_case.landed_files(spark, bodies)
+    status = {r["payload_id"]: r["status"] for r in payloads.payload_inventory(landed).collect()}
+    assert status == {1: "ok", 2: "corrupt", 3: "corrupt", 4: "corrupt", 5: "corrupt", 6: "ok", 7: "corrupt"}
+    rows = payloads.ingest_snapshots(landed).selectExpr("*", "unix_timestamp(server_timestamp) t").collect()
+    assert sorted((r.payload_id, r.state_index, r.icao24, r.callsign, r.origin_country, r.t) for r in rows
+                  if r.icao24) == [(1, 0, "a1", "X", None, 60), (1, 4, "a2", None, "Y", 60), (6, 0, "a1", None, None, 60)]
+    assert len(rows) == 6

@@ -20,9 +20,11 @@ def test_silver_merge_shuffles_once(spark):
 def test_each_body_is_parsed_once(spark):
     landed = spark.read.parquet(f"{sf_dir('sf0.01')}/state_payloads.parquet")
     plan = physical(payloads.flatten_payloads(landed))
-    assert plan.count("from_json(StructField(time") == 1
-    generate_at = plan.index("Generate")
-    assert plan.index("from_json(StructField(time") > generate_at
+    # A second parse stands behind a condition: it reads only bodies that the first one rejects.
+    parse = "from_json(StructField(file"
+    assert plan.count(parse) == 2
+    assert len(re.findall(r"WHEN isnotnull\(_strict#\d+\._corrupt_record\) THEN " + re.escape(parse), plan)) == 1
+    assert plan.index(parse) > plan.index("Generate")
 
 
 def test_a_ranking_shuffles_only_what_it_uses(spark):
