@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.llm.graph import components
+from contrail.llm.spread import row_hash
 from contrail.llm.tables import written
 from contrail.llm.words import ODD, chunks, grams, mixed, word_hashes
 
@@ -63,8 +65,11 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def described(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, text_key, n_shingles, node (a digest of the shingle set) and signature."""
+def described(documents: DataFrame, keys: list[str]) -> DataFrame:
+    """Per document: ``keys``, text_key, n_shingles, node (a digest of the shingle set) and signature."""
+    added = StructType.fromDDL("text_key long, n_shingles long, node long, signature binary")
+    schema = StructType([*documents.select(*keys).schema, *added])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -73,12 +78,11 @@ def described(documents: DataFrame) -> DataFrame:
                 found = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
                 nodes = [int(mixed(s).sum().view(np.int64)) if len(s) else 0 for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
+                    [*map(part.column, keys), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in signatures(found)], pa.binary())],
-                    ["doc_id", "text_key", "n_shingles", "node", "signature"])
+                    schema.names)
 
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        run, "doc_id long, text_key long, n_shingles long, node long, signature binary")
+    return documents.select(*keys, "text", F.xxhash64("text").alias("text_key")).mapInArrow(run, schema)
 
 
 def chunk_keys(classes: DataFrame) -> DataFrame:
@@ -222,16 +226,12 @@ def set_links(percent: int, width: int) -> Callable[[np.ndarray, list[str]], lis
     return link
 
 
-def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and kept, with text_key (xxhash64 of the text).
+def placed_documents(documents: DataFrame, keys: list[str], percent: int, width: int) -> DataFrame:
+    """Per document: ``keys``, text_key, n_shingles and component, a number that linked documents share.
 
-    ``documents`` has doc_id and text; other columns are ignored. Documents are linked when
-    their sets of ``width``-word shingles share at least ``percent`` of their union, and
-    component_id is the smallest doc_id that links reach. Texts without words, null ones
-    included, are linked with nothing. A row without doc_id belongs to its component but is
-    never its smallest; where no row of a component has one, component_id is null and kept false.
+    The component of a text without words means nothing.
     """
-    sets = written(described(documents), "shingle-sets")
+    sets = written(described(documents, keys), "shingle-sets")
     classes = sets.filter("n_shingles > 0").groupBy("node").agg(
         F.first("signature").alias("signature"), F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"))
     keyed = chunk_keys(classes)
@@ -253,9 +253,39 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH)
     texts = texts.groupBy("node", "grp", "n").agg(F.first("text").alias("text"))
     linked = components(by_group(in_blocks(texts, SHINGLES), "text", set_links(percent, width)))
 
-    placed = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id and kept, with text_key (xxhash64 of the text).
+
+    ``documents`` has doc_id and text; other columns are ignored. Documents are linked when
+    their sets of ``width``-word shingles share at least ``percent`` of their union, and
+    component_id is the smallest doc_id that links reach. Texts without words, null ones
+    included, are linked with nothing. A row without doc_id belongs to its component but is
+    never its smallest; where no row of a component has one, component_id is null and kept false.
+    """
+    placed = placed_documents(documents, ["doc_id"], percent, width)
     smallest = placed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (placed.join(smallest, "component", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "text_key"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH) -> DataFrame:
+    """``documents`` with exactly one row of each component, the one with the smallest doc_id.
+
+    Rows without doc_id come last. Among rows with the same doc_id a hash of all columns
+    decides, and of equal rows any one stays. Texts without words belong to no component and
+    all stay.
+    """
+    rows = written(documents.withColumns({"_hash": row_hash(0, *documents.columns),
+                                          "_row": F.monotonically_increasing_id()}), "numbered-documents")
+    placed = placed_documents(rows, ["doc_id", "_hash", "_row"], percent, width)
+    alone = F.when(F.col("n_shingles") == 0, F.col("_row"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_hash", "_row"))
+    kept = placed.groupBy(group.alias("group"), alone.alias("alone")).agg(first.alias("first"))
+    kept = written(kept.select("first._row"), "kept-documents")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(*documents.columns)

@@ -23,11 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
-    found = near_duplicates.near_duplicates(docs).filter("not kept and component_id is not null")
-    dropped = written(found.select("doc_id", "text_key").distinct(), "near-duplicates")
-    docs = docs.select(*COLUMNS).withColumn("text_key", F.xxhash64("text"))
-    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (docs["text_key"] == dropped["text_key"])
-    return docs.join(dropped.hint("merge"), same, "left_anti").select(*COLUMNS)
+    return near_duplicates.without_near_duplicates(docs.select(*COLUMNS))
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from contrail.llm import (fingerprints, mixing, near_duplicates, packing, repeats, sharding,
                           token_counts, toxicity)
 from contrail.llm.graph import components
@@ -29,6 +30,7 @@ def texts_of(documents):
 def test_every_operator_takes_an_empty_table(no_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert near_duplicates.near_duplicates(no_documents).count() == 0
+    assert near_duplicates.without_near_duplicates(no_documents).count() == 0
     assert repeats.remove_repeats(no_documents).count() == 0
     assert repeats.without_repeats(no_documents).count() == 0
     assert sharding.shuffle_into_shards(no_documents, 8, ["doc_id"]).count() == 0
@@ -88,6 +90,19 @@ def test_near_duplicates_in_loose_groups(spark, monkeypatch):
     assert found_components(documents) == expected
 
 
+def test_one_copy_of_repeated_rows_stays_in_the_corpus(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(90)) for name in ("same", "none", "near", "both", "only")]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 4 + [(7, texts[2] + " end"), (6, texts[2]), (None, texts[2])]
+    rows += [(1, texts[3]), (1, texts[3] + " end"), (9, texts[4]), (8, None), (8, None), (None, " ")]
+    documents = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows],
+                                      "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents.repartition(3), "")
+    found = Counter((r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect())
+    assert found == Counter([(1, texts[0]), (None, texts[1]), (6, texts[2]), (1, texts[3]), (9, texts[4]), (8, ""), (8, ""), (None, " ")])
+    left = corpus_pipeline.drop_repeated_text(spark, kept, "").filter("n_chars > 1")
+    assert sorted(r.text.removesuffix(" end") for r in left.collect()) == sorted(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
