@@ -52,7 +52,7 @@ def source_targets(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     sizes = {r["source"]: r["n"] for r in found}
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(ordered)}, most)
-    whole, low, rows = sum(targets.values()) or 1.0, 0.0, []
+    whole, low, rows = sum(targets[s] for s in ordered) or 1.0, 0.0, []
     for s in ordered:
         high = 1.0 if s == ordered[-1] else low + targets[s] / whole
         rows.append((s, sizes[s], float(targets[s]), low, high))
@@ -64,18 +64,25 @@ def mix(documents: DataFrame, seed: int = 23, block: int = 256, weights: tuple[f
         most: float = 3.0) -> DataFrame:
     """The mix as pieces: ``documents``' columns, with slot, first and words.
 
-    ``documents`` needs doc_id, source and size (its words; null counts as 0) and no columns
-    named slot, first, words, source_size or target. A piece is the ``words`` words from word
-    ``first`` of the document, taken by mix slot ``slot``. Repeats of a document are further
-    pieces. A document without words, and one that the mix leaves out, has no piece. The same
-    documents give the same mix; rows equal in every column are interchangeable.
+    ``documents`` needs doc_id, source, size (its words; null counts as 0), text_key (a hash of
+    the text) and row (a stored number of the row), and no columns named slot, first, words,
+    source_size or target. A piece is the ``words`` words from word ``first`` of the document,
+    taken by mix slot ``slot``. Repeats of a document are further pieces. A document without
+    words, and one that the mix leaves out, has no piece. The same documents give the same mix
+    however their rows are numbered: ``row`` only tells rows apart that are equal in all else.
     """
     keys = documents.columns
     documents = documents.withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
     targets = source_targets(documents, weights, most).withColumn("_source", F.struct(F.col("source").isNull(), "source"))
     spark = documents.sparkSession
-    rows = documents.filter("size > 0").withColumn("_order", row_hash(seed, *keys))
-    streams = running_start(rows, ["source"], "_order", F.col("size"), "_start", ties=["doc_id"])
+    # Copies of a document are counted through, so that each has its own place in the order. The
+    # high bits of a row number are the part of the table that the row was read in.
+    whole = row_hash(seed, *(k for k in keys if k != "row"))
+    rows = documents.filter("size > 0").withColumns({
+        "_same": row_hash(seed, "doc_id", "source", "size", "text_key"),
+        "_stretch": F.struct(whole.alias("whole"), F.shiftright("row", 33).alias("part"))})
+    rows = rank_in_parts(rows, "_same", "_stretch", "row", "_copy").withColumn("_order", row_hash(seed, "_same", "_copy"))
+    streams = running_start(rows.drop("_stretch"), ["source"], "_order", F.col("size"), "_start", ties=["_same", "_copy"])
     narrow = targets.drop("source")
     streams = (streams.withColumn("_source", F.struct(F.col("source").isNull(), "source"))
                .join(F.broadcast(narrow.select("_source", "source_size", "target")), "_source"))
@@ -135,7 +142,7 @@ def taken_words(documents: DataFrame) -> DataFrame:
     words that the mix takes, repeats included. Rows that repeat a document are documents of
     their own.
     """
-    narrow = written(documents.select("doc_id", "source", word_count("text").alias("size"),
+    narrow = written(documents.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("text_key"),
                                       F.monotonically_increasing_id().alias("row")), "word-counts")
     taken = mix(narrow).groupBy("row").agg(F.sum("words").alias("taken"))
     sources = source_targets(narrow).withColumn("_source", F.struct(F.col("source").isNull(), "source"))
@@ -148,13 +155,14 @@ def taken_words(documents: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as documents: a row for each pass over a document, with the words that the pass takes.
 
-    ``documents`` has text and source; its columns are returned. A document taken whole keeps
-    its text as it is. Where the mix stops inside a document, the text ends with the last word
-    taken. Documents without words are left out.
+    ``documents`` has doc_id, text and source; its columns are returned. The mix is that of
+    ``taken_words``. A document taken whole keeps its text as it is. Where the mix stops inside
+    a document, the text ends with the last word taken. Documents without words are left out.
     """
-    rows = written(documents.withColumn("size", word_count("text")).withColumn(
-        "row", F.monotonically_increasing_id()), "mix-input")
-    narrow = rows.select("row", "source", "size", F.col("row").alias("doc_id"))
+    rows = written(documents.withColumns({
+        "size": word_count("text"), "text_key": F.xxhash64("text"), "all_key": row_hash(0, *documents.columns),
+        "row": F.monotonically_increasing_id()}), "mix-input")
+    narrow = rows.select("doc_id", "source", "size", "text_key", "all_key", "row")
     taken = mix(narrow).groupBy("row").agg(F.sum("words").alias("taken"))
     passes = F.transform(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size"))),
                          lambda i: F.least(F.col("size"), F.col("taken") - (i - 1) * F.col("size")))

@@ -219,6 +219,20 @@ def test_mix_reaches_its_targets(spark, odd_documents):
     assert len(odd) == odd_documents.count() and all(0 <= r.taken <= 3 * r["size"] for r in odd)
 
 
+def test_the_mix_does_not_depend_on_how_the_table_is_split(spark):
+    rows = [(i // 2 if i % 5 else None, " ".join(["w"] * (i % 90 + 1)), f"s{i % 3}", i % 4) for i in range(1500)]
+    documents = spark.createDataFrame(rows + rows[:300], "doc_id long, text string, source string, other int")
+    split = [documents.coalesce(1), documents.repartition(3), documents.repartition(7, "text")]
+    taken = [Counter(map(tuple, mixing.taken_words(d).collect())) for d in split]
+    assert taken[0] == taken[1] == taken[2]
+    mixed = [Counter(map(tuple, mixing.mixed_documents(d).collect())) for d in split[:2]]
+    assert mixed[0] == mixed[1]
+    words = Counter()
+    for (doc, text, _, _), n in mixed[0].items():
+        words[doc] += n * len(WORD.findall(text))
+    assert words == sum((Counter({r[0]: r[4] * n}) for r, n in taken[0].items()), Counter())
+
+
 def test_mixed_documents_hold_the_words_taken(odd_documents):
     taken = sum(r.taken for r in mixing.taken_words(odd_documents).collect())
     mixed = mixing.mixed_documents(odd_documents)
