@@ -42,7 +42,7 @@ def capped_targets(sizes: dict, weights: dict, most: float = 3.0) -> dict:
 
 
 def source_targets(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
-    """One row per source: source, source_size, target, and low and high cumulative share.
+    """One row per source: source, source_size, target, low and high cumulative share, and number.
 
     ``documents`` has source and size. Sources in code-point order, null last, take the
     weights in turn. The sources, which are few, are put in order on the driver.
@@ -53,11 +53,11 @@ def source_targets(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(ordered)}, most)
     whole, low, rows = sum(targets[s] for s in ordered) or 1.0, 0.0, []
-    for s in ordered:
+    for number, s in enumerate(ordered):
         high = 1.0 if s == ordered[-1] else low + targets[s] / whole
-        rows.append((s, sizes[s], float(targets[s]), low, high))
+        rows.append((s, sizes[s], float(targets[s]), low, high, number))
         low = high
-    return spark.createDataFrame(rows, "source string, source_size long, target double, low double, high double")
+    return spark.createDataFrame(rows, "source string, source_size long, target double, low double, high double, number int")
 
 
 def mix(documents: DataFrame, seed: int = 23, block: int = 256, weights: tuple[float, ...] = (5, 2, 1),
@@ -89,15 +89,20 @@ def mix(documents: DataFrame, seed: int = 23, block: int = 256, weights: tuple[f
 
     total = documents.agg(F.sum("size")).first()[0] or 0
     needed = -(-total // block)
-    # A few more slots than the words fill, so that each source reaches its target.
-    smallest = targets.agg(F.min(F.col("high") - F.col("low"))).first()[0] or 1.0
-    slots = spark.range(needed and int(needed + 1 + min(needed, 4 / max(smallest, 1e-12))))
+    slots = spark.range(needed)
     slots = slots.withColumn("_point", (F.col("id") * GOLDEN) % 1.0)
     slots = (slots.join(F.broadcast(narrow), (F.col("_point") >= F.col("low")) & (F.col("_point") < F.col("high")))
              .select("id", "_source", "source_size", "target"))
     # The rank runs over the slot numbers, a stretch of them at a time.
     slots = slots.withColumn("_part", F.floor(F.col("id") / max(1, needed // 512)))
-    ranked = rank_in_parts(slots, "_source", "_part", "id", "_rank")
+    ranked = rank_in_parts(slots, "_source", "_part", "id", "_rank").select("_source", "source_size", "target", "id", "_rank")
+    # The schedule may give a source too few slots for its target, a rare one none at all. What
+    # is missing follows in turn after the last slot.
+    given, wanted = F.coalesce("_given", F.lit(0)), F.ceil(F.round("target") / block)
+    missing = (narrow.join(slots.groupBy("_source").agg(F.count("*").alias("_given")), "_source", "left")
+               .filter(given < wanted).withColumn("_rank", F.explode(F.sequence(given, wanted - 1)))
+               .withColumn("id", needed + F.col("_rank") * targets.count() + F.col("number")))
+    ranked = ranked.unionByName(missing.select(*ranked.columns))
     blocks = (ranked.withColumn("_from", F.col("_rank") * block)
               .withColumn("_to", F.least(F.col("_from") + block, F.round("target").cast("long")))
               .filter("_from < _to"))

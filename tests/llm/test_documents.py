@@ -219,6 +219,15 @@ def test_mix_reaches_its_targets(spark, odd_documents):
     assert len(odd) == odd_documents.count() and all(0 <= r.taken <= 3 * r["size"] for r in odd)
 
 
+def test_rare_sources_reach_their_targets(spark):
+    rows = [(i, "w " * 400, f"a{i % 3}") for i in range(300)] + [(1000 + i, "w " * (5 + i), f"rare{i}") for i in range(40)]
+    found = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    rare = found[found.doc_id >= 1000]
+    assert len(rare) == 40 and (rare.taken == 3 * rare["size"]).all()
+    common = found[found.doc_id < 1000].groupby(found.doc_id % 3)
+    assert all(abs(g.taken.sum() - g.target.iloc[0]) <= 1 for _, g in common)
+
+
 def test_the_mix_does_not_depend_on_how_the_table_is_split(spark):
     rows = [(i // 2 if i % 5 else None, " ".join(["w"] * (i % 90 + 1)), f"s{i % 3}", i % 4) for i in range(1500)]
     documents = spark.createDataFrame(rows + rows[:300], "doc_id long, text string, source string, other int")
