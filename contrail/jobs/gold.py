@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.jobs import inputs
@@ -15,7 +15,7 @@ from contrail.plans.etl import run_etl as run_all
 from contrail.schemas import AIRCRAFT_ATTRIBUTES, GOLD_COLUMNS
 from contrail.session import run_folder
 from contrail.sources import tables
-from contrail.sources.tables import sink_overwrite
+from contrail.sources.tables import scan_table, sink_overwrite
 
 
 def build_gold_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def build_gold_states(spark: SparkSession, data_dir: str) -> DataFrame:
     # Gold keeps every Silver row and Silver every Bronze key, so Bronze decides emptiness.
     sink_overwrite(inputs.gold(spark, data_dir), path, "build_gold_states",
                    guard=inputs.bronze(spark, data_dir))
-    return spark.read.parquet(path)
+    return scan_table(spark, path)
 
 
 def build_gold_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,9 @@ def rebuild_gold_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     updated = merge_upsert(spark, inputs.aircraft_update(spark, data_dir), aircraft_path,
                            "target.icao24 = source.icao24")
     gold = layers.gold_states(inputs.silver(spark, data_dir), updated)
-    sink_overwrite(gold, f"{folder}/gold/states_gold", "rebuild_gold_after_update")
-    return spark.read.parquet(f"{folder}/gold/states_gold")
+    sink_overwrite(gold, f"{folder}/gold/states_gold", "rebuild_gold_after_update",
+                   guard=inputs.bronze(spark, data_dir))
+    return scan_table(spark, f"{folder}/gold/states_gold")
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,27 @@ def run_etl(spark: SparkSession, data_dir: str, root: str | None = None,
     return run_all(spark, records, inputs.history(spark, data_dir), inputs.landed_files(spark, data_dir),
                    root, run_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                    registry_dump=inputs.full_dump(records))
+
+
+def run_etl_incremental(spark: SparkSession, data_dir: str, root: str | None = None,
+                        cut_offs=(dt.datetime(2026, 11, 15), dt.datetime(2026, 11, 22))) -> DataFrame:
+    """The batch job run after each cut-off and once more at the end, as data arrives.
+
+    A run sees what arrived before its cut-off and takes up only what is new to it. Returns
+    the rows of every table after each run, and how many the run added.
+    """
+    root = root or run_folder(spark, "etl-runs")
+    records = inputs.registry_records(spark, data_dir)
+    history, landed = inputs.history(spark, data_dir), inputs.landed_files(spark, data_dir)
+    runs = None
+    for run, until in enumerate([*cut_offs, None], 1):
+        early, files = history, landed
+        if until is not None:
+            early = history.where(F.col("extraction_timestamp").cast("timestamp_ntz") < F.lit(until).cast("timestamp_ntz"))
+            files = landed.where(F.col("landed_at").cast("timestamp_ntz") < F.lit(until).cast("timestamp_ntz"))
+        counts = run_all(spark, records, early, files, root, until or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                         registry_dump=inputs.full_dump(records), need_states=until is None)
+        counts = counts.select(F.lit(run).alias("run"), "table", "n_rows")
+        runs = counts if runs is None else runs.unionByName(counts)
+    before = F.lag("n_rows", 1, 0).over(Window.partitionBy("table").orderBy("run"))
+    return runs.withColumn("n_added", F.col("n_rows") - before)

@@ -14,7 +14,7 @@ from contrail.plans import layers
 from contrail.schemas import SILVER_AIRCRAFT_COLUMNS
 from contrail.session import run_folder
 from contrail.sources import registry
-from contrail.sources.tables import sink_overwrite
+from contrail.sources.tables import scan_table, sink_overwrite
 
 BUILT_OUTCOMES = ["empty", "year_only", "date", "rejected"]
 
@@ -32,7 +32,7 @@ def build_silver_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the Bronze registry into Silver aircraft and overwrite that table."""
     path = f"{run_folder(spark, 'aircraft')}/silver/aircraft_metadata"
     sink_overwrite(inputs.aircraft(spark, data_dir), path, "build_silver_aircraft")
-    return spark.read.parquet(path)
+    return scan_table(spark, path)
 
 
 def registry_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

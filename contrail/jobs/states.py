@@ -16,7 +16,7 @@ from contrail.plans import layers
 from contrail.session import run_folder
 from contrail.sources import payloads
 from contrail.sources import tables
-from contrail.sources.tables import sink_append
+from contrail.sources.tables import scan_table, sink_append
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "ingest")
     payloads.quarantine(parsed).write.mode("append").parquet(f"{folder}/bronze/quarantine")
     sink_append(payloads.flatten_payloads(landed), f"{folder}/bronze/states", "ingest_snapshots")
-    return spark.read.parquet(f"{folder}/bronze/states")
+    return scan_table(spark, f"{folder}/bronze/states")
 
 
 def build_silver_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def build_silver_states(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "silver")
     sink_append(inputs.silver_unmerged(spark, data_dir), f"{folder}/silver/states", "build_silver_states",
                 partition_by=["snapshot_hour"], guard=inputs.bronze(spark, data_dir))
-    return spark.read.parquet(f"{folder}/silver/states")
+    return scan_table(spark, f"{folder}/silver/states")
 
 
 def store_silver(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def silver_hour_slice(spark: SparkSession, data_dir: str, first_hour: str = "202
     """Stored Silver rows of an hour range, read from those partitions only."""
     path = f"{run_folder(spark, 'slice')}/silver/states"
     store_silver(spark, data_dir, path)
-    return spark.read.parquet(path).where(F.col("snapshot_hour").between(first_hour, last_hour))
+    return scan_table(spark, path).where(F.col("snapshot_hour").between(first_hour, last_hour))
 
 
 def quarantined_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

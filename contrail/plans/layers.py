@@ -87,7 +87,7 @@ def silver_states(bronze: DataFrame, time_source: str = "server", processing_tim
     return out.select(*SILVER_STATE_COLUMNS)
 
 
-def _row_digest(df: DataFrame) -> list:
+def row_digest(df: DataFrame) -> list:
     """Two hashes of a whole row, as columns. Nulls count by position, and ``-0.0`` is not ``0.0``."""
     nulls = [F.isnull(c) for c in df.columns]
     signs = [F.when(F.col(c) == 0, F.atan2(F.col(c), F.lit(-1.0)) < 0) for c, kind in df.dtypes if kind == "double"]
@@ -102,7 +102,7 @@ def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     adds nothing and a batch that has grown brings only its new rows.
     """
     def hashed(df: DataFrame) -> DataFrame:
-        one, two = _row_digest(df)
+        one, two = row_digest(df)
         return df.withColumns({"_digest": one, "_second": two})
 
     held = hashed(stored.select(*rows.columns)).groupBy("_digest", "_second").agg(F.count(F.lit(1)).alias("_held"))
@@ -130,7 +130,7 @@ def first_landing(silver: DataFrame) -> DataFrame:
     """
     by_key = Window.partitionBy("icao24", "snapshot_time")
     same = Window.partitionBy("icao24", "snapshot_time", "_digest", "_second").orderBy("_digest")
-    one, two = _row_digest(silver)
+    one, two = row_digest(silver)
     hashed = silver.withColumns({"_digest": one, "_second": two})
     earliest = hashed.withColumn("_first", F.min("extraction_timestamp").over(by_key))
     kept = earliest.where(F.col("extraction_timestamp") == F.col("_first"))

@@ -1,8 +1,9 @@
 """Layer tables on shared storage: scans, guarded writes and exports.
 
-Tables are folders addressed by path, Parquet by default (``fmt`` selects another
-built-in format). Writes that replace a table are guarded so an empty stage never
-replaces it.
+Layer tables are folders addressed by path that keep their versions
+(:mod:`contrail.sources.versions`), so a write that fails or stops leaves the table as it
+was. Writes are guarded too: an empty stage never replaces a table. Exports are plain
+folders for other programs.
 """
 
 from __future__ import annotations
@@ -11,36 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import require_non_empty
+from contrail.sources import versions
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table (a folder with content)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+    """True when ``path`` holds a stored table."""
+    return bool(versions.numbers(spark, path))
 
 
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns that name the folders of a stored table, outermost first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found: list[str] = []
-    while True:
-        inner = next((s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()), None)
-        if inner is None:
-            return found
-        found.append(inner.getName().split("=")[0])
-        folder = inner
+def scan_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Read a layer table, as it is now or as of an earlier version."""
+    return versions.read(spark, path, version)
 
 
-def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read every partition of a layer table."""
-    return spark.read.format(fmt).load(path)
-
-
-def sink_overwrite(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
-                   partition_by: list[str] | None = None, guard: DataFrame | None = None) -> int:
+def sink_overwrite(df: DataFrame, path: str, stage: str, partition_by: list[str] | None = None,
+                   guard: DataFrame | None = None, notes: dict | None = None) -> int:
     """Replace a table with ``df``; an empty ``df`` raises before anything is written.
 
     ``guard`` is an optional cheaper frame that is empty exactly when ``df`` is (such as
@@ -48,30 +34,18 @@ def sink_overwrite(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
     Returns the number of rows written.
     """
     require_non_empty(df if guard is None else guard, stage)
-    # Partitions that the new rows do not have must go too.
-    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path).count()
+    versions.overwrite(df, path, partition_by, notes)
+    return scan_table(df.sparkSession, path).count()
 
 
-def sink_append(df: DataFrame, path: str, stage: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, guard: DataFrame | None = None) -> None:
+def sink_append(df: DataFrame, path: str, stage: str, partition_by: list[str] | None = None,
+                guard: DataFrame | None = None, notes: dict | None = None) -> None:
     """Append ``df`` to a table (created when missing); an empty ``df`` raises first.
 
-    Partitioned appends are rebalanced on the partition columns first: each hour is
-    written by few tasks instead of every task writing a small file into every hour, and
-    adaptive execution splits an oversized hour (a backfill) across several tasks and
-    merges tiny ones. ``guard`` is as in :func:`sink_overwrite`.
+    ``guard`` is as in :func:`sink_overwrite`.
     """
     require_non_empty(df if guard is None else guard, stage)
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    versions.append(df, path, partition_by, notes)
 
 
 def export_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -125,14 +99,13 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return spark.read.schema(schema).options(**CSV_IMPORT_OPTIONS).csv(path)
 
 
-def partition_layout(spark: SparkSession, path: str, partition: str, fmt: str = "parquet") -> DataFrame:
+def partition_layout(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Rows, files and bytes per partition value of a stored table, from file metadata.
 
     Watches for small files and oversized partitions; one pass over the table's rows.
     """
-    table = spark.read.format(fmt).load(path)
-    files = table.select(partition, F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.file_size").alias("_size"))
+    files = scan_table(spark, path).select(partition, F.col("_metadata.file_path").alias("_file"),
+                                           F.col("_metadata.file_size").alias("_size"))
     per_file = files.groupBy(partition, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
     return per_file.groupBy(partition).agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),

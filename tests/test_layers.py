@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.jobs import gold, inputs, states
 from contrail.operators import enrich, metrics
 from contrail.plans import etl, layers
+from contrail.sources.tables import scan_table
 from tests.conftest import rows_of, sf_dir
 
 
@@ -96,7 +97,7 @@ def test_run_etl_in_parts_equals_one_load(spark, scratch_dir):
     etl.run_etl(spark, records, early, None, f"{scratch_dir}/parts", ts, inputs.full_dump(records))
     parts = gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/parts", ts).collect()
     assert parts == gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/whole", ts).collect()
-    stored, whole = (spark.read.parquet(f"{scratch_dir}/{name}/silver/states") for name in ("parts", "whole"))
+    stored, whole = (scan_table(spark, f"{scratch_dir}/{name}/silver/states") for name in ("parts", "whole"))
     assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
 
 
