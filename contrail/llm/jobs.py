@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (archives, fingerprints, mixing, near_duplicates, neighbours, packing, repeats, sharding,
-                          token_counts, toxicity)
+from contrail.llm import (archives, fingerprints, mixing, near_duplicates, neighbours, packing, quality_rules, repeats,
+                          sharding, token_counts, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,11 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that repeat anywhere."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failed rules and the decision of the current policy for every document."""
+    return quality_rules.ledger(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes("length-and-repetition-1")).alias("base_failed"),
+        quality_rules.passes().alias("kept"), "n_lines", "failures")
