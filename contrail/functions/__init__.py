@@ -11,7 +11,9 @@ from contrail.functions.scalars import (
     percent,
     snapshot_time,
     standardize_name,
+    standardize_name_column,
     tidy_name,
+    tidy_name_column,
     to_timestamp_or_null,
     to_boolean,
     to_double,

@@ -37,13 +37,17 @@ def to_double(c: Column | str) -> Column:
 
 
 def to_long(c: Column | str) -> Column:
-    """Text or number to bigint, null when it does not convert."""
-    return _col(c).try_cast("bigint")
+    """Text or number to bigint, null when it does not convert.
+
+    A whole number may be written with a fraction of zero or an exponent, as in ``12.0``.
+    """
+    number = _col(c).try_cast("double")
+    return F.coalesce(_col(c).try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def to_int(c: Column | str) -> Column:
-    """Text or number to int, null when it does not convert."""
-    return _col(c).try_cast("int")
+    """As :func:`to_long`, for values that fit an int."""
+    return to_long(c).try_cast("int")
 
 
 def to_boolean(c: Column | str) -> Column:
@@ -107,6 +111,18 @@ def standardize_name(name: str) -> str:
     return name.lower().replace(" ", "_").replace(".", "_")
 
 
+def tidy_name_column(name: Column | str) -> Column:
+    """:func:`tidy_name` for a column of names."""
+    space = r"[\s\x1c-\x1f]"
+    stripped = F.regexp_replace(F.lower(_col(name)), rf"(?U)^{space}+|{space}+$", "")
+    return F.regexp_replace(F.regexp_replace(stripped, rf"(?U){space}+", "_"), "[^a-z0-9_]", "")
+
+
+def standardize_name_column(name: Column | str) -> Column:
+    """:func:`standardize_name` for a column of names."""
+    return F.translate(F.lower(_col(name)), " .", "__")
+
+
 def to_timestamp_or_null(c: Column | str, fmt: str | None = None) -> Column:
     """Text to a timestamp (optionally with a pattern); null when it does not parse."""
     return F.try_to_timestamp(_col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(_col(c))

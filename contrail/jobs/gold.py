@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.jobs import inputs
+from contrail.jobs.registry import apply_updates, store_registry_history
+from contrail.jobs.states import store_silver
 from contrail.operators import enrich, metrics, quality
-from contrail.operators.merge import merge_upsert
+from contrail.operators.validity import join_as_of
 from contrail.plans import layers
 from contrail.plans.etl import run_etl as run_all
 from contrail.schemas import AIRCRAFT_ATTRIBUTES, GOLD_COLUMNS
 from contrail.session import run_folder
-from contrail.sources import tables
+from contrail.sources import tables, versions
 from contrail.sources.tables import scan_table, sink_overwrite
 
 
@@ -37,14 +39,55 @@ def rebuild_gold_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "regold")
     aircraft_path = f"{folder}/silver/aircraft_metadata"
     sink_overwrite(inputs.aircraft(spark, data_dir), aircraft_path, "build_silver_aircraft")
-    updated = merge_upsert(spark, inputs.aircraft_update(spark, data_dir), aircraft_path,
-                           "target.icao24 = source.icao24")
+    updated = apply_updates(spark, data_dir, aircraft_path)
     gold = layers.gold_states(inputs.silver(spark, data_dir), updated)
     sink_overwrite(gold, f"{folder}/gold/states_gold", "rebuild_gold_after_update",
                    guard=inputs.bronze(spark, data_dir))
     return scan_table(spark, f"{folder}/gold/states_gold")
 
 
+def build_gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with the aircraft record that was valid at the time of each state."""
+    folder = run_folder(spark, "gold-as-of")
+    silver = store_silver(spark, data_dir, f"{folder}/silver/states")
+    history = store_registry_history(spark, data_dir, f"{folder}/silver/aircraft_history")
+    path = f"{folder}/gold/states_as_of"
+    # One row per Silver row, so Gold is empty exactly when Silver is.
+    sink_overwrite(layers.gold_states_as_of(silver, history), path, "build_gold_as_of", guard=silver)
+    return scan_table(spark, path)
+
+
+def restore_gold_version(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Gold before and after the registry update, then an earlier version restored.
+
+    Returns one row per version of the table, each counted as it reads after the last write.
+    """
+    folder = run_folder(spark, "gold-versions")
+    aircraft, path = f"{folder}/silver/aircraft_metadata", f"{folder}/gold/states_gold"
+    silver = store_silver(spark, data_dir, f"{folder}/silver/states")
+    sink_overwrite(inputs.aircraft(spark, data_dir), aircraft, "build_silver_aircraft")
+    sink_overwrite(layers.gold_states(silver, scan_table(spark, aircraft)), path, "build_gold_states", guard=silver)
+    sink_overwrite(layers.gold_states(silver, apply_updates(spark, data_dir, aircraft)), path, "rebuild_gold_after_update",
+                   guard=silver)
+    versions.restore(spark, path, version)
+    return tables.version_report(spark, path, {"n_enriched": F.count_if(F.coalesce(*AIRCRAFT_ATTRIBUTES).isNotNull())})
+
+
+def daily_traffic_report(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
+    """Traffic per UTC day from the stored Gold table, written as a report table.
+
+    Gold is built first only when ``gold_path`` names no stored table.
+    """
+    folder = run_folder(spark, "daily-traffic")
+    if gold_path is None or not tables.table_exists(spark, gold_path):
+        gold_path = gold_path or f"{folder}/gold/states_gold"
+        sink_overwrite(inputs.gold(spark, data_dir), gold_path, "build_gold_states", guard=inputs.bronze(spark, data_dir))
+    path = f"{folder}/reports/daily_traffic"
+    sink_overwrite(metrics.daily_traffic(scan_table(spark, gold_path)), path, "daily_traffic_report",
+                   guard=scan_table(spark, gold_path))
+    return scan_table(spark, path)
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses on each side of the enrichment join, matched and unmatched."""
     return enrich.join_coverage(inputs.silver(spark, data_dir), inputs.aircraft(spark, data_dir))

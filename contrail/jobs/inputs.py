@@ -45,19 +45,20 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_dump(records: DataFrame) -> str:
-    """The full registry dump: the earliest dump folder that is not an update."""
+    """The newest full registry dump."""
     dumps = [d for d in registry.list_dumps(records) if not d.endswith(UPDATE_SUFFIX)]
     if not dumps:
         raise ValueError("no full registry dump found")
-    return dumps[0]
+    return max(dumps, key=registry.dump_date)
 
 
-def update_dump(records: DataFrame) -> str:
-    """The latest registry update folder."""
-    dumps = [d for d in registry.list_dumps(records) if d.endswith(UPDATE_SUFFIX)]
+def update_dumps(records: DataFrame) -> list[str]:
+    """The registry updates since the newest full dump, oldest first."""
+    since = registry.dump_date(full_dump(records))
+    dumps = [d for d in registry.list_dumps(records) if d.endswith(UPDATE_SUFFIX) and registry.dump_date(d) >= since]
     if not dumps:
         raise ValueError("no registry update found")
-    return dumps[-1]
+    return sorted(dumps, key=registry.dump_date)
 
 
 def bronze_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +67,15 @@ def bronze_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.scan_registry(records, full_dump(records))
 
 
-def update_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry update's records parsed by its own header."""
-    records = registry_records(spark, data_dir)
-    return registry.scan_registry(records, update_dump(records))
-
-
 def aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver aircraft from the full dump."""
     return layers.silver_aircraft(bronze_registry(spark, data_dir))
 
 
-def aircraft_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update, cleaned exactly as the full dump is."""
-    return layers.silver_aircraft(update_registry(spark, data_dir))
+def aircraft_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The updates since the full dump, each cleaned exactly as the full dump is."""
+    records = registry_records(spark, data_dir)
+    return [layers.silver_aircraft(registry.scan_registry(records, dump)) for dump in update_dumps(records)]
 
 
 def gold(spark: SparkSession, data_dir: str, compact: bool = False) -> DataFrame:

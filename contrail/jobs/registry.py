@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions import parse_calendar_date, standardize_name, tidy_name
+from contrail.functions import parse_calendar_date, standardize_name_column, tidy_name, tidy_name_column
 from contrail.jobs import inputs
 from contrail.operators import columns as column_ops
 from contrail.operators import quality
 from contrail.operators.merge import merge_upsert
+from contrail.operators.validity import merge_versions
 from contrail.plans import layers
 from contrail.schemas import SILVER_AIRCRAFT_COLUMNS
 from contrail.session import run_folder
@@ -52,14 +53,19 @@ def list_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header name of every registry file with its tidied form and validity."""
-    heads = registry.headers(inputs.registry_records(spark, data_dir))
-    return column_ops.name_report(spark, heads, tidy_name, "clean_name")
+    names = registry.header_names(inputs.registry_records(spark, data_dir))
+    return column_ops.name_report(names, tidy_name_column("raw_name"), "clean_name")
 
 
 def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header name mapped by the simpler standardizing rule, with validity."""
-    heads = registry.headers(inputs.registry_records(spark, data_dir))
-    return column_ops.name_report(spark, heads, standardize_name, "std_name")
+    names = registry.header_names(inputs.registry_records(spark, data_dir))
+    return column_ops.name_report(names, standardize_name_column("raw_name"), "std_name")
+
+
+def registry_null_tokens(spark: SparkSession, data_dir: str, tokens=registry.NULL_TOKENS) -> DataFrame:
+    """How often registry fields hold text that other readers take as missing, per column and token."""
+    return registry.token_counts(inputs.bronze_registry(spark, data_dir), tokens)
 
 
 def drop_all_null_columns(spark: SparkSession, data_dir: str, protected=("icao24",)) -> DataFrame:
@@ -112,15 +118,35 @@ def first_n(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned update into stored Silver aircraft: replace matches, insert new."""
+    """Merge each cleaned update into stored Silver aircraft: replace matches, insert new."""
     path = f"{run_folder(spark, 'upsert')}/silver/aircraft_metadata"
     sink_overwrite(inputs.aircraft(spark, data_dir), path, "build_silver_aircraft")
-    return merge_upsert(spark, inputs.aircraft_update(spark, data_dir), path, "target.icao24 = source.icao24")
+    return apply_updates(spark, data_dir, path)
+
+
+def apply_updates(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Merge the updates since the newest full dump into the Silver aircraft at ``path``, oldest first."""
+    for update in inputs.aircraft_updates(spark, data_dir):
+        merge_upsert(spark, update, path, "target.icao24 = source.icao24")
+    return scan_table(spark, path)
+
+
+def store_registry_history(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Apply every dump of the registry, full or update, to the history at ``path`` by date."""
+    records = inputs.registry_records(spark, data_dir)
+    for day, dump in sorted((registry.dump_date(d), d) for d in registry.list_dumps(records)):
+        merge_versions(spark, layers.silver_aircraft(registry.scan_registry(records, dump)), path, day)
+    return scan_table(spark, path)
+
+
+def build_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each aircraft's record with the dates between which it was valid."""
+    return store_registry_history(spark, data_dir, f"{run_folder(spark, 'registry-history')}/silver/aircraft_history")
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each updated key labelled new, changed or unchanged, with the differing columns."""
-    source = inputs.aircraft_update(spark, data_dir).alias("s")
+    """Each key of the newest update labelled new, changed or unchanged, with the differing columns."""
+    source = inputs.aircraft_updates(spark, data_dir)[-1].alias("s")
     target = inputs.aircraft(spark, data_dir).alias("t")
     joined = source.join(target.withColumn("_present", F.lit(True)).alias("t"),
                          F.col("s.icao24") == F.col("t.icao24"), "left")
@@ -134,8 +160,3 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("s.icao24").alias("icao24"), status.alias("status"),
         F.when(is_new, F.array().cast("array<string>")).otherwise(diffs).alias("changed_columns"),
     )
-
-
-def silver_aircraft_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver aircraft as a DataFrame, without writing."""
-    return layers.silver_aircraft(inputs.bronze_registry(spark, data_dir))

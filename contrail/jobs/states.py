@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.jobs import inputs
-from contrail.operators import cleaning, metrics, quality
+from contrail.operators import cleaning, metrics, movements, quality
 from contrail.operators.merge import merge_insert_new
 from contrail.plans import layers
 from contrail.session import run_folder
@@ -49,6 +49,18 @@ def merge_new_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_silver(spark, data_dir, f"{run_folder(spark, 'merge')}/silver/states")
 
 
+def build_flights(spark: SparkSession, data_dir: str, max_gap_hours: float = 3) -> DataFrame:
+    """Flights of every aircraft: first and last time in the air, and whether take-off and landing were seen."""
+    return movements.flights(inputs.silver(spark, data_dir), max_gap_hours)
+
+
+def last_known_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest state of every aircraft, kept in a table that stored Silver updates."""
+    folder = run_folder(spark, "last-known")
+    store_silver(spark, data_dir, f"{folder}/silver/states")
+    return movements.update_last_known(spark, f"{folder}/silver/states", f"{folder}/silver/last_known_states")
+
+
 def silver_hour_slice(spark: SparkSession, data_dir: str, first_hour: str = "2026-11-20-00",
                       last_hour: str = "2026-11-20-23") -> DataFrame:
     """Stored Silver rows of an hour range, read from those partitions only."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import standardize_name, tidy_name
@@ -46,16 +46,15 @@ def standardize_names(df: DataFrame) -> DataFrame:
     return _rename_all(df, standardize_name)
 
 
-def name_report(spark: SparkSession, headers: dict[str, list[str]], rule=tidy_name,
-                out_column: str = "clean_name") -> DataFrame:
-    """One row per file and header position with the raw name, its mapped form and validity."""
-    rows = [
-        (file_name, pos, raw, new, valid)
-        for file_name, names in sorted(headers.items())
-        for pos, (raw, new, valid) in enumerate(name_mapping(names, rule), start=1)
-    ]
-    schema = f"file_name string, position int, raw_name string, {out_column} string, valid boolean"
-    return spark.createDataFrame(rows, schema)
+def name_report(names: DataFrame, mapped: Column, out_column: str = "clean_name") -> DataFrame:
+    """Add a mapped form of ``raw_name`` to header names, and whether it is valid.
+
+    It is invalid when it is empty or when another name of the same file maps to it.
+    """
+    same = Window.partitionBy("file_name", out_column)
+    named = names.withColumn(out_column, mapped)
+    return named.select("file_name", "position", "raw_name", out_column,
+                        ((F.col(out_column) != "") & (F.count(F.lit(1)).over(same) == 1)).alias("valid"))
 
 
 def select_present(df: DataFrame, wanted: list[str]) -> DataFrame:

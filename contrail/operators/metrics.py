@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import percent
+from contrail.schemas import AIRCRAFT_ATTRIBUTES
 
 #: Text reported as the top country when no row has one.
 NO_COUNTRY = "No disponible"
@@ -290,3 +291,29 @@ def velocity_altitude_density(df: DataFrame, altitude_cell: float = 1000.0, spee
         F.floor(F.col("baro_altitude") / F.lit(altitude_cell)).cast("int").alias("altitude_bin"),
         F.floor(F.col("velocity") / F.lit(speed_cell)).cast("int").alias("velocity_bin"),
     ).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+def daily_traffic(gold: DataFrame) -> DataFrame:
+    """One row per UTC day of Gold: rows, aircraft, ground states, means, and the top country and model.
+
+    The rows are first reduced to one per day, aircraft, country and model; all figures come
+    from those. Ties between countries or models go to the lowest text.
+    """
+    enriched = F.coalesce(*AIRCRAFT_ATTRIBUTES).isNotNull()
+    ground = F.col("on_ground")
+    counts = {"n_rows": F.count(F.lit(1)), "airborne": F.count_if(~ground), "grounded": F.count_if(ground),
+              "unknown": F.count_if(ground.isNull()), "n_enriched": F.count_if(enriched)}
+    means = ["velocity", "baro_altitude"]
+    daily = gold.groupBy(F.col("snapshot_time").cast("date").alias("day"), "icao24", "origin_country", "model").agg(
+        *[amount.alias(name) for name, amount in counts.items()],
+        *[part.alias(f"{name}_{c}") for c in means for name, part in (("sum", F.sum(c)), ("count", F.count(c)))])
+    totals = daily.groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in counts], F.count_distinct("icao24").alias("n_aircraft"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"count_{c}")).alias(f"avg_{c}") for c in means])
+    for column, name in (("origin_country", "top_country"), ("model", "top_model")):
+        ranked = daily.where(F.col(column).isNotNull()).groupBy("day", column).agg(F.sum("n_rows").alias("n"))
+        top = ranked.groupBy("day").agg(F.min(F.struct(-F.col("n"), column))[column].alias(name))
+        totals = totals.join(top, "day", "left")
+    return totals.select(
+        "day", "n_rows", "n_aircraft", "airborne", "grounded", "unknown", "avg_velocity", "avg_baro_altitude",
+        F.coalesce("top_country", F.lit(NO_COUNTRY)).alias("top_country"), "top_model", "n_enriched")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from contrail.functions import epoch_to_timestamp, hour_key, nan_to_null, parse_calendar_date, snapshot_time
 from contrail.operators.cleaning import filter_null_key, keep_first, nullify_sentinels
 from contrail.operators.columns import project_gold, sanitize_names
+from contrail.operators.validity import join_as_of
 from contrail.schemas import (
     AIRCRAFT_ATTRIBUTES,
     BRONZE_HISTORY_FIELDS,
@@ -187,6 +188,16 @@ def gold_states(silver: DataFrame, aircraft: DataFrame, compact: bool = False) -
     return project_gold(enrich_left(states, aircraft), compact=compact)
 
 
+def gold_states_as_of(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Gold with the attributes that each aircraft's record had at the time of the state.
+
+    ``history`` is a table of record versions as :func:`contrail.operators.validity.merge_versions`
+    keeps it. ``silver`` is read more than once, so it should be a stored table.
+    """
+    states = nullify_sentinels(silver, GOLD_TEXT_COLUMNS)
+    return project_gold(join_as_of(states, history, "snapshot_time", AIRCRAFT_ATTRIBUTES))
+
+
 def gold_states_with_ids(silver: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Gold rows with the landed-file coordinates ``payload_id`` and ``state_index`` in front."""
     states = nullify_sentinels(silver, GOLD_TEXT_COLUMNS)

@@ -32,7 +32,8 @@ def with_payload(landed: DataFrame, body: str = "body") -> DataFrame:
 
     The parser stops after a first object, so the body is read as the only element of a list,
     where anything behind the object shows. Bodies that fail are read once more with each
-    state vector on its own: a vector that is not a list becomes null and the others stay.
+    state vector on its own: a vector that is not a list becomes null and the others stay, and
+    ``states`` that is no list is null.
     """
     wrapped = F.concat(F.lit('{"file":['), F.col(body), F.lit("]}"))
 
@@ -45,9 +46,10 @@ def with_payload(landed: DataFrame, body: str = "body") -> DataFrame:
 
     read = landed.withColumn("_strict", parsed(PAYLOAD_SCHEMA))
     failed = F.col("_strict._corrupt_record").isNotNull()
-    read = read.withColumn("_loose", F.when(failed, parsed("struct<time: string, states: array<string>>")))
+    read = read.withColumn("_loose", F.when(failed, parsed("struct<time: string, states: string>")))
     loose = only(F.col("_loose"))
-    vectors = F.transform(loose.getField("states"), lambda v: F.from_json(v, "array<string>", _JSON_OPTIONS))
+    listed = F.from_json(loose.getField("states"), "array<string>", _JSON_OPTIONS)
+    vectors = F.transform(listed, lambda v: F.from_json(v, "array<string>", _JSON_OPTIONS))
     repaired = F.when(loose.isNotNull(), F.struct(loose.getField("time").alias("time"), vectors.alias("states")))
     return read.withColumn("payload", F.coalesce(only(F.col("_strict")), repaired)).drop("_strict", "_loose")
 
@@ -107,7 +109,12 @@ def flatten_payloads(landed: DataFrame, body: str = "body") -> DataFrame:
     ``size(states) > 0`` filter that it would push below the parse (parsing twice); its
     placeholder rows for unreadable or empty bodies are dropped after the explode.
     """
-    listed = with_payload(landed, body).select(
+    return flatten_parsed(with_payload(landed, body))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`flatten_payloads` for files whose ``payload`` is there already."""
+    listed = parsed.select(
         "payload_id", "landed_at", F.col("payload.time").alias("_time"), F.col("payload.states").alias("_states"))
     exploded = listed.select(
         "payload_id", "landed_at", "_time", F.posexplode_outer("_states").alias("state_index", "_vector"),
@@ -168,7 +175,8 @@ def payload_inventory(landed: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+def read_landed_files(spark: SparkSession, path: str, stream: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw landed JSON files, one row per file (empty files included), in the
     landed-file layout.
 
@@ -182,6 +190,8 @@ def read_landed_files(spark: SparkSession, path: str, stream: bool = False) -> D
     reader = spark.readStream if stream else spark.read
     if stream:
         reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return raw.select(
         F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("payload_id"),

@@ -8,7 +8,9 @@ folders for other programs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import require_non_empty
@@ -112,3 +114,58 @@ def partition_layout(spark: SparkSession, path: str, partition: str) -> DataFram
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.sum("_size").cast("bigint").alias("n_bytes"),
     )
+
+
+def _file_rows(rows: DataFrame, partition: str) -> DataFrame:
+    """Rows of each data file, with the rows of the partition's files before it."""
+    counted = rows.groupBy(partition, F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(partition).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+
+
+def compact_partitions(spark: SparkSession, path: str, partition: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite each partition that has more files than it needs, or too long ones.
+
+    Afterwards every partition lies in as few files as ``rows_per_file`` allows. A row's place
+    among the files of its partition decides its new file, so a large partition is written by
+    several tasks. Partitions that are compact already are not touched, and readers see the old
+    files until all new ones are complete. Returns rows and files per partition, before and
+    after; the values of the partitions to rewrite are listed on the driver.
+    """
+    based_on = versions.version(spark, path)
+    stored = scan_table(spark, path, based_on.number)
+    files = _file_rows(stored, partition).persist()
+    try:
+        needed = F.ceil(F.sum("_rows") / rows_per_file)
+        layout = files.groupBy(partition).agg(
+            F.sum("_rows").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("files_before"),
+            needed.cast("bigint").alias("_needed"), F.max("_rows").alias("_longest")).persist()
+        loose = F.col("_longest") > rows_per_file
+        values = [r[0] for r in layout.where((F.col("files_before") > F.col("_needed")) | loose).select(partition).collect()]
+        if values:
+            placed = stored.where(F.col(partition).isin(values)).withColumns({
+                "_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+            placed = placed.join(files.select("_file", "_before"), "_file")
+            target = F.floor((F.col("_before") + F.col("_index")) / rows_per_file)
+            # Only a partition's last new file is short, so tasks that get several still cut them alike.
+            dealt = placed.withColumn("_target", target).repartition(partition, "_target").select(*stored.columns)
+            versions.rewrite_partitions(dealt, path, values, based_on, rows_per_file)
+    finally:
+        layout.unpersist()
+        files.unpersist()
+    # The old version stays readable, so what it looked like can still be counted.
+    after = partition_layout(spark, path, partition)
+    return after.join(layout.select(partition, "files_before"), partition).select(partition, "n_rows", "files_before", F.col("n_files").alias("files_after"))
+
+
+def version_report(spark: SparkSession, path: str, figures: dict[str, Column]) -> DataFrame:
+    """One row per version of a table: what it restores, its rows and other figures, and whether it is current."""
+    numbers = versions.numbers(spark, path)
+    parts = []
+    for number in numbers:
+        parts.append(scan_table(spark, path, number).agg(
+            F.lit(number).alias("version"),
+            F.lit(versions.version(spark, path, number).restored_from).cast("int").alias("restored_from"),
+            F.count(F.lit(1)).alias("n_rows"), *[figure.alias(name) for name, figure in figures.items()],
+            F.lit(number == numbers[-1]).alias("is_current")))
+    return reduce(DataFrame.unionByName, parts)

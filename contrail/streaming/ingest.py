@@ -3,32 +3,39 @@
 The source is a landing folder. By default it holds landed-file records as Parquet (the
 layout of the landed-file table: ``payload_id, feed, file_name, landed_at, body``), one
 or more per file; ``source="json"`` reads raw JSON files instead, one snapshot per file.
-Every job keeps its progress in a checkpoint folder and runs with
+Every job keeps its progress and all of its state in a checkpoint folder and runs with
 ``trigger(availableNow=True)``: it consumes what has landed and stops, and the next run
 resumes from the checkpoint, so stopping and restarting neither loses nor repeats files.
+Deleting the checkpoint folder makes a job start from nothing. Each stored table remembers the
+last batch it took from a stream, so a batch that is run again is not stored twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.merge import merge_insert_new
+from contrail.operators.merge import merge_upsert
 from contrail.plans import layers
 from contrail.schemas import LANDED_FILE_SCHEMA
-from contrail.sources import payloads
+from contrail.sources import payloads, versions
+from contrail.sources.tables import scan_table, table_exists
+
+#: Files of one batch, so that a backlog is worked off in steps of bounded size.
+FILES_PER_BATCH = 1000
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, source: str = "records",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming DataFrame of landed files in the landed-file layout."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if source == "json":
-        return payloads.read_landed_files(spark, landing_dir, stream=True)
-    reader = spark.readStream.schema(LANDED_FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+        return payloads.read_landed_files(spark, landing_dir, stream=True, max_files_per_trigger=max_files_per_trigger)
+    return (spark.readStream.schema(LANDED_FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing_dir))
 
 
 def silver_rows(landed: DataFrame) -> DataFrame:
@@ -42,53 +49,58 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, str, int], None],
+                mode: str = "append") -> None:
+    """Call ``store`` with each batch, the id that the stream has by its checkpoint, and the batch number."""
+    def apply(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store(batch, f"stream {stream}", number)
+        finally:
+            batch.unpersist()
+
+    _run(rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+
+
+def _append_once(rows: DataFrame, path: str, stream: str, number: int, partition_by: list[str] | None = None) -> None:
+    """Append a batch unless the table holds it already."""
+    held = versions.version(rows.sparkSession, path)
+    if held is None or held.notes.get(stream, -1) < number:
+        versions.append(rows, path, partition_by, notes={stream: number})
+
+
 def incremental_ingest(spark: SparkSession, landing_dir: str, silver_dir: str, quarantine_dir: str,
                        checkpoint_dir: str, **source_options) -> None:
     """Ingest new landed files into hour-partitioned Silver and quarantine unreadable ones.
 
-    Both outputs are file sinks, which commit each micro-batch once through their own
-    log, so a batch re-run after a failure is not written twice.
+    Each file is parsed once, and each batch adds few files to an hour.
     """
-    landed = landed_stream(spark, landing_dir, **source_options)
-    parsed = payloads.parse_payloads(landed)
-    rows = layers.silver_states(payloads.flatten_payloads(landed))
-    q_rows = (rows.writeStream.format("parquet").partitionBy("snapshot_hour")
-              .option("checkpointLocation", f"{checkpoint_dir}/rows")
-              .trigger(availableNow=True).start(silver_dir))
-    q_bad = (payloads.quarantine(parsed).writeStream.format("parquet")
-             .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-             .trigger(availableNow=True).start(quarantine_dir))
-    _run(q_rows)
-    _run(q_bad)
+    def store(batch: DataFrame, stream: str, number: int) -> None:
+        _append_once(layers.silver_states(payloads.flatten_parsed(batch)), silver_dir, stream, number, ["snapshot_hour"])
+        _append_once(payloads.quarantine(batch), quarantine_dir, stream, number)
+
+    _each_batch(payloads.parse_payloads(landed_stream(spark, landing_dir, **source_options)), checkpoint_dir, store)
 
 
 def top_countries_stream(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
                          **source_options) -> None:
     """Row counts per origin country kept in the stream's state store.
 
-    After each micro-batch the complete result (one row per country) is written under
-    ``epoch=<batch id>`` (a replayed batch overwrites its own epoch), so a crash while
-    publishing never damages an earlier result; :func:`top_countries_view` ranks the
-    latest epoch.
+    After each micro-batch the complete result (one row per country) replaces the table at
+    ``result_dir``, which :func:`top_countries_view` ranks.
     """
     rows = silver_rows(landed_stream(spark, landing_dir, **source_options))
     counts = rows.where(F.col("origin_country").isNotNull()).groupBy("origin_country").agg(
         F.count(F.lit(1)).alias("n"))
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(result_dir))
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    _run(q)
+    _each_batch(counts, checkpoint_dir, lambda batch, stream, number: versions.overwrite(batch, result_dir) and None,
+                "complete")
 
 
 def top_countries_view(spark: SparkSession, result_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest countries from the stream's latest published counts."""
-    published = _state(spark, result_dir, "origin_country string, n bigint, epoch bigint")
-    latest = published.agg(F.max("epoch").alias("epoch"))
-    counts = published.join(F.broadcast(latest), "epoch", "left_semi")
+    counts = scan_table(spark, result_dir)
     return top_k_from_counts(counts.orderBy(F.col("n").desc(), F.col("origin_country").asc()).limit(k),
                              "origin_country")
 
@@ -100,82 +112,56 @@ def top_k_from_counts(counts: DataFrame, column: str) -> DataFrame:
                          F.col("n").cast("bigint").alias("n"))
 
 
-def hourly_status_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
+def hourly_status_stream(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
                          **source_options) -> None:
     """Per-hour traffic figures maintained as files land, late files included.
 
-    Each micro-batch writes its partial state under ``epoch=<batch id>``: additive counts
-    per hour, and the distinct (hour, snapshot) and (hour, aircraft) pairs it saw. A
-    re-run batch overwrites its own epoch, so state is exact after restarts;
-    :func:`hourly_status_view` combines the epochs.
+    The stream's state store holds the counts of each hour and the sets of its snapshot times
+    and aircraft, which are bounded by the traffic of one hour. The hours that a batch changes
+    replace their rows in the table at ``result_dir``.
     """
-    rows = silver_rows(landed_stream(spark, landing_dir, **source_options))
-    g = F.col("on_ground")
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        counts = batch.groupBy("snapshot_hour").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(g == F.lit(False)).alias("airborne"),
-            F.count_if(g == F.lit(True)).alias("grounded"),
-            F.count_if(g.isNull()).alias("unknown"),
-        )
-        snaps = batch.select("snapshot_hour", "snapshot_time").distinct()
-        craft = batch.where(F.col("icao24").isNotNull()).select("snapshot_hour", "icao24").distinct()
-        for name, part in (("counts", counts), ("snapshots", snaps), ("aircraft", craft)):
-            (part.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-             .parquet(f"{state_dir}/{name}"))
-        batch.unpersist()
-
-    q = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    _run(q)
-
-
-_COUNTS_SCHEMA = "snapshot_hour string, n_rows bigint, airborne bigint, grounded bigint, unknown bigint, epoch bigint"
-_SNAPSHOTS_SCHEMA = "snapshot_hour string, snapshot_time timestamp, epoch bigint"
-_AIRCRAFT_SCHEMA = "snapshot_hour string, icao24 string, epoch bigint"
-
+    ground = F.col("on_ground")
+    hours = silver_rows(landed_stream(spark, landing_dir, **source_options)).groupBy("snapshot_hour").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.size(F.collect_set("snapshot_time")).cast("bigint").alias("n_snapshots"),
+        F.size(F.collect_set("icao24")).cast("bigint").alias("n_aircraft"),
+        F.count_if(~ground).alias("airborne"), F.count_if(ground).alias("grounded"), F.count_if(ground.isNull()).alias("unknown"))
+    _each_batch(hours, checkpoint_dir, lambda batch, stream, number: merge_upsert(
+        batch.sparkSession, batch, result_dir, "target.snapshot_hour = source.snapshot_hour") and None, "update")
 
-def _state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A state table read with its declared schema, so a batch that wrote no rows (and no
-    data files) still reads as an empty table."""
-    return spark.read.schema(schema).parquet(path)
 
-
-def hourly_status_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Combine the epochs of :func:`hourly_status_stream` into one row per hour."""
-    counts = _state(spark, f"{state_dir}/counts", _COUNTS_SCHEMA).groupBy("snapshot_hour").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "airborne", "grounded", "unknown")])
-    snaps = _state(spark, f"{state_dir}/snapshots", _SNAPSHOTS_SCHEMA).groupBy("snapshot_hour").agg(
-        F.count_distinct("snapshot_time").cast("bigint").alias("n_snapshots"))
-    craft = _state(spark, f"{state_dir}/aircraft", _AIRCRAFT_SCHEMA).groupBy("snapshot_hour").agg(
-        F.count_distinct("icao24").cast("bigint").alias("n_aircraft"))
-    out = counts.join(snaps, "snapshot_hour", "left").join(craft, "snapshot_hour", "left")
-    return out.select("snapshot_hour", "n_rows", F.coalesce("n_snapshots", F.lit(0)).alias("n_snapshots"),
-                      F.coalesce("n_aircraft", F.lit(0)).cast("bigint").alias("n_aircraft"),
-                      "airborne", "grounded", "unknown")
+def hourly_status_view(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The figures that :func:`hourly_status_stream` published last, one row per hour."""
+    return scan_table(spark, result_dir)
 
 
 def merge_new_states_stream(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint_dir: str,
                             **source_options) -> None:
     """Store each snapshot of each aircraft once, however late a repeated file lands.
 
-    Within a micro-batch the earliest-landed file wins a key; against earlier batches the
-    stored Silver table is the set of seen keys (read only in the hours the batch
-    touches). The insert-only merge adds nothing when a batch is replayed.
+    Within a micro-batch the earliest-landed file wins a key. The keys of earlier batches are
+    kept in a table in the checkpoint folder and read only in the hours that a batch touches.
+    Rows are stored before their keys, so a batch that stopped in between finds the same rows
+    to be new when it runs again, and adds only what is missing.
     """
-    rows = silver_rows(landed_stream(spark, landing_dir, **source_options))
-
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        resolved = layers.first_landing(batch)
-        merge_insert_new(spark, resolved, silver_dir, layers.SILVER_MERGE_PREDICATE,
-                         partition_by=["snapshot_hour"], prune_on="snapshot_hour")
-
-    q = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    _run(q)
+    keys = f"{checkpoint_dir.rstrip('/')}/seen_keys"
+
+    def store(batch: DataFrame, stream: str, number: int) -> None:
+        session = batch.sparkSession
+        new = layers.first_landing(batch)
+        if table_exists(session, keys):
+            if versions.version(session, keys).notes[stream] >= number:
+                return
+            hours = [r[0] for r in batch.select("snapshot_hour").distinct().collect()]
+            seen = scan_table(session, keys).where(F.col("snapshot_hour").isin(hours))
+            new = new.alias("new").join(seen.alias("seen"), F.expr(
+                "new.icao24 <=> seen.icao24 AND new.snapshot_time = seen.snapshot_time "
+                "AND NOT new.extraction_timestamp <=> seen.extraction_timestamp"), "left_anti")
+        _append_once(new, silver_dir, stream, number, ["snapshot_hour"])
+        _append_once(new.select("icao24", "snapshot_time", "extraction_timestamp", "snapshot_hour").distinct(), keys,
+                     stream, number, ["snapshot_hour"])
+
+    _each_batch(silver_rows(landed_stream(spark, landing_dir, **source_options)), checkpoint_dir, store)
 
 
 def enrich_states_stream(spark: SparkSession, landing_dir: str, aircraft: DataFrame, gold_dir: str,

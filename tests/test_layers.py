@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from contrail.jobs import gold, inputs, states
 from contrail.operators import enrich, metrics
 from contrail.plans import etl, layers
+from contrail.schemas import AIRCRAFT_ATTRIBUTES, GOLD_COMPACT_COLUMNS
+from contrail.sources import versions
 from contrail.sources.tables import scan_table
+from tests import small_case
 from tests.conftest import rows_of, sf_dir
 
 
@@ -121,3 +124,74 @@ def test_profile_costs_no_more_scans_than_one_count(spark):
 
     silver = inputs.silver(spark, sf_dir("sf0.01"))
     assert scans(states.null_profile(spark, sf_dir("sf0.01"))) == scans(silver.agg(F.count(F.lit(1))))
+
+
+def test_incremental_runs_end_like_one_full_run(spark, scratch_dir, monkeypatch):
+    typed = []
+    silver_states = layers.silver_states
+    monkeypatch.setattr(layers, "silver_states", lambda bronze, **more: typed.append(bronze.count()) or silver_states(bronze, **more))
+    runs = {(r["run"], r["table"]): (r["n_rows"], r["n_added"]) for r in
+            gold.run_etl_incremental(spark, sf_dir("odd"), f"{scratch_dir}/runs").collect()}
+    ts = dt.datetime(2026, 12, 1)
+    parts, typed[:] = list(typed), []
+    whole = {r["table"]: r["n_rows"] for r in gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/whole", ts).collect()}
+    assert len(parts) == 3 and sum(parts) == sum(typed) and min(parts) > 0
+    assert {table: runs[3, table][0] for table in etl.TABLES} == whole
+    assert all(sum(runs[run, table][1] for run in (1, 2, 3)) == whole[table] for table in etl.TABLES)
+    for table in etl.TABLES:
+        stored, full = (scan_table(spark, f"{scratch_dir}/{root}/{table}") for root in ("runs", "whole"))
+        assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
+    # Nothing new arrived: no row is typed or merged again, and no table gets a new version.
+    before = {table: versions.numbers(spark, f"{scratch_dir}/runs/{table}") for table in etl.TABLES}
+    typed.clear()
+    gold.run_etl(spark, sf_dir("odd"), f"{scratch_dir}/runs", ts)
+    assert not typed and before == {table: versions.numbers(spark, f"{scratch_dir}/runs/{table}") for table in etl.TABLES}
+
+
+def test_runs_that_stop_are_finished_by_later_ones(spark, scratch_dir, monkeypatch):
+    records, landed = small_case.registry_records(spark), small_case.landed_files(spark)
+    published = versions._publish
+    left = [0]
+
+    def stop(*args):
+        left[0] -= 1
+        if left[0] < 0:
+            raise KeyboardInterrupt
+        published(*args)
+
+    monkeypatch.setattr(versions, "_publish", stop)
+    for stops in range(20):
+        left[0] = 1  # each run gets one table further
+        try:
+            counts = etl.run_etl(spark, records, None, landed, scratch_dir, dt.datetime(2024, 1, 2))
+            break
+        except KeyboardInterrupt:
+            continue
+    assert stops > 4
+    assert {r["table"]: r["n_rows"] for r in counts.collect()} == {
+        "bronze/aircraft_metadata": 6, "silver/aircraft_metadata": 4, "bronze/states": 6, "silver/states": 6, "gold/states_gold": 6}
+
+
+def test_daily_report_reads_stored_gold(spark, scratch_dir):
+    stored = inputs.gold(spark, sf_dir("odd"))
+    versions.overwrite(stored, f"{scratch_dir}/gold")
+    report = gold.daily_traffic_report(spark, "no such folder", f"{scratch_dir}/gold").toPandas().set_index("day").sort_index()
+    rows = scan_table(spark, f"{scratch_dir}/gold").toPandas()
+    for day, part in rows.groupby(rows.snapshot_time.dt.date):
+        found = report.loc[day]
+        assert (found.n_rows, found.n_aircraft) == (len(part), part.icao24.nunique())
+        flags = [sum(v is False for v in part.on_ground), sum(v is True for v in part.on_ground), part.on_ground.isna().sum()]
+        assert [found.airborne, found.grounded, found.unknown] == flags
+        assert found.avg_velocity == pytest.approx(part.velocity.mean()) and found.avg_baro_altitude == pytest.approx(part.baro_altitude.mean())
+        for column, name in (("origin_country", "top_country"), ("model", "top_model")):
+            assert found[name] == min(part[column].dropna().mode())
+        assert found.n_enriched == part[AIRCRAFT_ATTRIBUTES].notna().any(axis=1).sum()
+    assert len(report) == rows.snapshot_time.dt.date.nunique()
+
+
+def test_compact_gold_and_exported_gold_match_gold(spark):
+    whole = inputs.gold(spark, sf_dir("odd")).cache()
+    compact, exported = gold.build_gold_compact(spark, sf_dir("odd")), gold.export_gold_parquet(spark, sf_dir("odd"))
+    assert compact.columns == GOLD_COMPACT_COLUMNS and exported.dtypes == whole.dtypes
+    for got, expected in ((compact, whole.select(*GOLD_COMPACT_COLUMNS)), (exported, whole)):
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

@@ -161,3 +161,15 @@ def test_one_bad_vector_keeps_the_file_and_trailing_content_does_not(spark):
     assert sorted((r.payload_id, r.state_index, r.icao24, r.callsign, r.origin_country, r.t) for r in rows
                   if r.icao24) == [(1, 0, "a1", "X", None, 60), (1, 4, "a2", None, "Y", 60), (6, 0, "a1", None, None, 60)]
     assert len(rows) == 6
+
+
+def test_states_that_are_no_list_and_whole_numbers_with_fractions(spark):
+    """Made-up bodies of odd but valid JSON."""
+    vector = '["a1", null, null, 1704067195.0, 1.7e9, 1, 2, 3, false, 4, 5, 6, null, 7, "0", false, 0.0]'
+    bodies = ['{"time": 60, "states": 5}', '{"time": 60, "states": {"a": 1}}', '{"time": 60, "states": "x"}',
+              f'{{"time": 60, "states": [{vector}, ["a2", null, null, 1.5, "x"]]}}']
+    landed = small_case.landed_files(spark, bodies)
+    assert {r["payload_id"]: r["status"] for r in payloads.payload_inventory(landed).collect()} == {1: "empty", 2: "empty", 3: "empty", 4: "ok"}
+    one, two = payloads.ingest_snapshots(landed).orderBy("state_index").collect()
+    assert (one.time_position, one.last_contact, one.position_source) == (1704067195, 1700000000, 0)
+    assert (two.time_position, two.last_contact) == (None, None)

@@ -8,8 +8,10 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from contrail.functions import tidy_name
+from contrail.functions import tidy_name, tidy_name_column
 from contrail.jobs import inputs, registry
+from contrail.operators.columns import name_mapping, name_report
+from contrail.sources import registry as registry_source
 from tests.conftest import sf_dir
 
 
@@ -65,7 +67,7 @@ def test_bronze_registry_matches_csv_module(spark, folder):
 def test_silver_aircraft_matches_python(spark, folder):
     _, raw = python_registry(spark, sf_dir(folder))
     expected = python_aircraft(raw)
-    got = {r["icao24"]: tuple(r) for r in registry.silver_aircraft_frame(spark, sf_dir(folder)).collect()}
+    got = {r["icao24"]: tuple(r) for r in inputs.aircraft(spark, sf_dir(folder)).collect()}
     assert got == expected
 
 
@@ -129,3 +131,28 @@ def test_name_reports(spark):
     assert (" Owner ", "owner") in names and ("Line Number#", "line_number") in names
     std = {(r["raw_name"], r["std_name"]) for r in registry.standardize_names(spark, sf_dir("sf0.01")).collect()}
     assert (" Owner ", "_owner_") in std and ("Line Number#", "line_number#") in std
+
+
+def test_null_tokens_raise_nulls_by_their_counts(spark):
+    folder = sf_dir("odd")
+    records = inputs.registry_records(spark, folder)
+    dump = inputs.full_dump(records)
+    counted = {}
+    for r in registry.registry_null_tokens(spark, folder).collect():
+        counted[r["column_name"]] = counted.get(r["column_name"], 0) + r["n"]
+    assert counted
+    plain, strict = (registry_source.scan_registry(records, dump, tokens).toPandas() for tokens in ((), registry_source.NULL_TOKENS))
+    assert {c: n for c in plain if (n := strict[c].isna().sum() - plain[c].isna().sum())} == counted
+
+
+def test_header_names_match_a_csv_parser(spark):
+    heads = ["a, Owner ,\"x, \"\"y\"\"\",Line  Number#,,A", "one", "a,b,", '"q"']
+    rows = [(f"f{i}", 1, head) for i, head in enumerate(heads)] + [("f9", 1, heads[0]), ("f0", 2, "data,row")]
+    names = registry_source.header_names(spark.createDataFrame(rows, "file_name string, line_no int, record string"))
+    found = {(r["file_name"], r["position"]): tuple(r)[2:] for r in name_report(names, tidy_name_column("raw_name")).collect()}
+    expected = {}
+    for file_name, line, record in rows:
+        if line == 1:
+            for place, mapped in enumerate(name_mapping(registry_source.parse_csv_record(record)), 1):
+                expected[file_name, place] = mapped
+    assert found == expected

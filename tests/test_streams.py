@@ -5,6 +5,7 @@ import os
 from contrail.operators import metrics
 from contrail.plans import layers
 from contrail.sources import payloads
+from contrail.sources.tables import scan_table
 from contrail.streaming import ingest
 from tests import small_case
 from tests.conftest import rows_of
@@ -52,7 +53,7 @@ def test_top_countries_stream(spark, scratch_dir):
 def test_merge_new_states_stream_keeps_first_landing(spark, scratch_dir):
     silver, ckpt = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "ckpt")
     landing = two_waves(scratch_dir, lambda d: ingest.merge_new_states_stream(spark, d, silver, ckpt, source="json"))
-    got = spark.read.parquet(silver)
+    got = scan_table(spark, silver)
     assert got.count() == 6
     expected = layers.first_landing(batch_rows(spark, landing))
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
