@@ -41,7 +41,7 @@ class Bucket:
         self.vectors = _matrix(rows["vector"])
         lengths = np.sqrt((self.vectors ** 2).sum(1))
         self.longest = lengths.max()
-        self.directions = self.vectors / np.where(lengths, lengths, 1)[:, None]
+        self.directions = np.ascontiguousarray((self.vectors / np.where(lengths, lengths, 1)[:, None]).T)
         self.lists = {}
 
     def within(self, vector: np.ndarray, least: float) -> np.ndarray:
@@ -60,14 +60,27 @@ class Bucket:
         spans = []
         for place, coordinate in enumerate(focus):
             if coordinate not in self.lists:
-                order = np.argsort(self.directions[:, coordinate], kind="stable")
-                self.lists[coordinate] = order, self.directions[order, coordinate]
+                order = np.argsort(self.directions[coordinate], kind="stable")
+                self.lists[coordinate] = order, self.directions[coordinate][order]
             start, end = np.searchsorted(self.lists[coordinate][1], [low[place], high[place]])
             spans.append((end - start, start, end, coordinate))
         _, start, end, shortest = min(spans)
         rows = self.lists[shortest][0][start:end]
-        values = self.directions[rows][:, focus]
-        return rows[((values >= low) & (values <= high)).all(1)]
+        for place, coordinate in enumerate(focus):
+            if coordinate != shortest:
+                values = self.directions[coordinate][rows]
+                rows = rows[(values >= low[place]) & (values <= high[place])]
+        return rows
+
+    def reaching(self, vector: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with an inner product of ``least`` or more, and these products."""
+        rows = self.within(vector, least)
+        if 4 * len(rows) > len(self.ids):  # copying so many rows would cost more than scoring the others too
+            scores = self.vectors @ vector
+            rows = np.flatnonzero(scores >= least)
+            return rows, scores[rows]
+        scores = self.vectors[rows] @ vector
+        return rows[scores >= least], scores[scores >= least]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -77,7 +90,10 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Places of the k highest scores, ties by smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+    places = np.arange(len(scores))
+    if len(scores) > k:
+        places = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    return places[np.lexsort((ids[places], -scores[places]))[:k]]
 
 
 def _positives(_key, anchors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -91,9 +107,9 @@ def _positives(_key, anchors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             first = bucket.vectors[same[:FIRST]] @ vector
             # One of the first rows can be the anchor itself, so one more is needed for a bound.
             least = np.sort(first)[-k - 1] if len(first) > k else -np.inf
-            near = bucket.within(vector, least)
-            near = near[(bucket.labels[near] == label) & (bucket.ids[near] != anchor)]
-            scores = bucket.vectors[near] @ vector
+            near, scores = bucket.reaching(vector, least)
+            own = (bucket.labels[near] == label) & (bucket.ids[near] != anchor)
+            near, scores = near[own], scores[own]
             for place in _best(bucket.ids[near], scores, k):
                 found.append((anchor, int(bucket.ids[near[place]]), int(scores[place])))
     return _table(found, ["anchor_id", "positive_id", "positive_score"])
@@ -104,11 +120,19 @@ def _negatives(_key, anchors: pa.Table, rows: pa.Table, k: int, low: int, high:
     found = []
     if anchors.num_rows and rows.num_rows:
         bucket = Bucket(rows)
+        some = np.arange(min(FIRST, len(bucket.ids)))
         for anchor, label, vector, positives in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(),
                                                     _matrix(anchors["vector"]), anchors["positives"].to_pylist()):
-            near = bucket.within(vector, low * min(p["positive_score"] for p in positives) / 100)
-            near = near[bucket.labels[near] != label]
-            scores = bucket.vectors[near] @ vector
+            # A row is only of use if it beats the k-th of those that fit among the first rows.
+            first = (bucket.vectors[some] @ vector)[bucket.labels[some] != label]
+            least = []
+            for positive in positives:
+                score = positive["positive_score"]
+                fits = first[(100 * first >= low * score) & (100 * first <= high * score)]
+                least.append(np.partition(fits, -k)[-k] if len(fits) >= k else low * score / 100)
+            near, scores = bucket.reaching(vector, min(least))
+            other = bucket.labels[near] != label
+            near, scores = near[other], scores[other]
             for positive in positives:
                 score = positive["positive_score"]
                 fits = np.flatnonzero((100 * scores >= low * score) & (100 * scores <= high * score))
