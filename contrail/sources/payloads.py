@@ -206,14 +206,16 @@ def feed_hour_coverage(landed: DataFrame) -> DataFrame:
     """Per feed and hour, from the feed's first to its last hour: readable landed files,
     distinct snapshot times and the longest landing delay in seconds.
 
-    A file's hour is that of its snapshot time (its ``time``, else its arrival). Hours
+    A file's hour is that of its snapshot time (its ``time``, else its arrival). A ``time`` over
+    a year from the arrival is a wrong one, and the arrival counts instead. Hours
     without any readable file appear with ``n_files`` 0, so gaps and second fetches stand
     out. The hour grid is generated per feed from its first and last hour, so it grows
     with the time span, not with the number of files.
     """
     parsed = parse_payloads(landed).where(F.col("status") != CORRUPT)
-    snap = F.date_trunc(
-        "second", F.coalesce(server_time(F.col("payload.time")), F.col("landed_at").cast("timestamp")))
+    arrival, stated = F.col("landed_at").cast("timestamp"), server_time(F.col("payload.time"))
+    likely = F.abs(F.datediff(stated, arrival)) <= 366
+    snap = F.date_trunc("second", F.coalesce(F.when(likely, stated), arrival))
     files = parsed.select(
         "feed",
         F.date_trunc("hour", snap).alias("hour"),

@@ -161,7 +161,7 @@ def test_runs_that_stop_are_finished_by_later_ones(spark, scratch_dir, monkeypat
 
     monkeypatch.setattr(versions, "_publish", stop)
     for stops in range(20):
-        left[0] = 1  # each run gets one table further
+        left[0] = 1 + stops % 2  # some runs stop between the rows and the record of what arrived
         try:
             counts = etl.run_etl(spark, records, None, landed, scratch_dir, dt.datetime(2024, 1, 2))
             break

@@ -173,3 +173,10 @@ def test_states_that_are_no_list_and_whole_numbers_with_fractions(spark):
     one, two = payloads.ingest_snapshots(landed).orderBy("state_index").collect()
     assert (one.time_position, one.last_contact, one.position_source) == (1704067195, 1700000000, 0)
     assert (two.time_position, two.last_contact) == (None, None)
+
+
+def test_a_wild_time_does_not_stretch_the_hour_grid(spark):
+    """Made-up files, one of which states a time thousands of years ahead."""
+    landed = small_case.landed_files(spark, ['{"time": 1704067200, "states": []}', '{"time": 99999999999, "states": []}'])
+    found = {r["snapshot_hour"]: r["n_files"] for r in payloads.feed_hour_coverage(landed).collect()}
+    assert found == {"2024-01-01-00": 1, "2024-01-01-01": 1}
