@@ -108,7 +108,8 @@ def search(vectors: DataFrame, asked: F.Column, k: int = 20, tables: int = 16, p
     ``vectors`` has id and vector. Returns query_id, rank (from 1), vec_id and score, the
     inner product in double precision; ties go to the smaller vec_id, and a row is never its
     own neighbour. Rows with a null id, and vectors that are null, zero or hold null or
-    non-finite components take no part; vectors of different lengths never meet. A table has
+    non-finite components take no part; vectors of different lengths never meet. With fewer than
+    ``k`` other rows, all of them are returned. A table has
     twice the padded width to the power of ``hashes`` buckets: give ``hashes`` 2 for more than
     some ten million vectors, so that buckets stay small.
     """
@@ -126,7 +127,6 @@ def search(vectors: DataFrame, asked: F.Column, k: int = 20, tables: int = 16, p
     slices, parts = (max(1, -(-(n or 0) // HELD)) for n in ((sizes[1] or 0) // tables, sizes[0]))
     stored = stored.withColumns({"part": F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"), "query": F.lit(False)})
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    looked = hashed(classes, tables, hashes, probes).withColumn("part", every).withColumn("query", F.lit(True))
 
     def rank(group: pa.Table) -> pa.Table:
         group = group.sort_by([("bucket", "ascending"), ("id", "ascending")])
@@ -146,12 +146,23 @@ def search(vectors: DataFrame, asked: F.Column, k: int = 20, tables: int = 16, p
                     tops.append(top(wanted[rows], asking[rows], ids[a:b], found[a:b], k + 1))
         return pa.table([np.concatenate(p) for p in zip(*tops)], names=["query", "vec_id", "score"])
 
-    both = stored.unionByName(looked).withColumns({
-        "width": F.size("vector"), "slice": F.pmod(F.xxhash64("bucket"), F.lit(slices))})
-    found = both.groupBy("table", "slice", "part", "width").applyInArrow(rank, "query long, vec_id long, score double")
-    found = found.groupBy("query", "vec_id").agg(F.first("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= k + 1)
+    def nearest(rows: DataFrame, asking: DataFrame, among: int, probed: int) -> DataFrame:
+        """The best k + 1 rows in the probed buckets of the first ``among`` tables."""
+        looked = hashed(asking, among, hashes, probed).withColumn("part", every).withColumn("query", F.lit(True))
+        both = rows.unionByName(looked).withColumns({
+            "width": F.size("vector"), "slice": F.pmod(F.xxhash64("bucket"), F.lit(slices))})
+        found = both.groupBy("table", "slice", "part", "width").applyInArrow(rank, "query long, vec_id long, score double")
+        found = found.groupBy("query", "vec_id").agg(F.first("score").alias("score"))
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= k + 1)
+
+    found = written(nearest(stored, classes, tables, probes), "neighbours")
+    # Where the probed buckets hold too few rows, as in small tables, all buckets of one table are searched.
+    enough = found.groupBy(F.col("query").alias("id")).count().filter(F.col("count") > k)
+    few = written(classes.join(enough, "id", "left_anti"), "few-neighbours")
+    if not few.isEmpty():
+        again = nearest(stored.filter("table = 0"), few, 1, np.iinfo(np.int32).max)
+        found = found.join(few.select(F.col("id").alias("query")), "query", "left_anti").unionByName(again)
     members = queries.join(classes.withColumnRenamed("id", "query"), "vector").select("id", "query")
     answers = members.join(found, "query").filter("id != vec_id")
     own = Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")

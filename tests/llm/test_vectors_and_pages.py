@@ -24,6 +24,18 @@ def test_search_finds_most_exact_neighbours(spark):
     assert hits >= 0.9 * 20 * 150
 
 
+def test_small_tables_give_every_candidate(spark):
+    for n in (12, 21, 30):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(100, [1.0, 2.0]), (101, [1.0, 3.0])]
+        found = neighbours.search(spark.createDataFrame(rows, "id long, vector array<double>"), "id % 20 = 0").collect()
+        for query in range(0, n, 20):
+            scores = points @ points[query]
+            expected = [i for i in np.argsort(-scores) if i != query][:20]
+            assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == expected
+        assert [r.vec_id for r in found if r.query_id == 100] == [101]
+
+
 def test_search_with_odd_vectors(spark):
     nan, inf = math.nan, math.inf
     rows = [(i, [1.0, 0.0]) for i in range(30)] + [(0, [1.0, 0.0]), (None, [1.0, 0.0]), (40, None), (41, []), (42, [0.0, 0.0]),
