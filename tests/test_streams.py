@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
+
 from contrail.operators import metrics
 from contrail.plans import layers
-from contrail.sources import payloads
+from contrail.sources import payloads, versions
 from contrail.sources.tables import scan_table
 from contrail.streaming import ingest
 from tests import small_case
@@ -82,3 +84,36 @@ def test_hourly_status_stream_with_no_aircraft_address(spark, scratch_dir):
     rows = [r.asDict() for r in ingest.hourly_status_view(spark, state).collect()]
     assert rows == [{"snapshot_hour": "2024-01-01-00", "n_rows": 1, "n_snapshots": 1, "n_aircraft": 0,
                      "airborne": 0, "grounded": 1, "unknown": 0}]
+
+
+def test_half_written_batches_are_completed_and_a_new_checkpoint_starts_from_nothing(spark, scratch_dir, monkeypatch):
+    at = lambda name: os.path.join(scratch_dir, name)
+    landing = at("landing")
+    land(landing, "a.json", small_case.SNAPSHOT_BODIES[0])
+    land(landing, "broken.json", "{")
+    jobs = {
+        "merged": lambda ckpt: ingest.merge_new_states_stream(spark, landing, at("merged"), ckpt, source="json"),
+        "ingested": lambda ckpt: ingest.incremental_ingest(spark, landing, at("ingested"), at("bad"), ckpt, source="json"),
+    }
+    published = versions._publish
+    for name, job in jobs.items():
+        left = [1]
+
+        def stop(*args):
+            left[0] -= 1
+            if left[0] < 0:
+                raise RuntimeError("stopped between two tables")
+            published(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(versions, "_publish", stop)
+            with pytest.raises(Exception, match="stopped between two tables"):
+                job(at(f"{name}-checkpoint"))
+        assert scan_table(spark, at(name)).count() == 3
+        job(at(f"{name}-checkpoint"))
+        assert scan_table(spark, at(name)).count() == 3
+    assert scan_table(spark, at("bad")).count() == 1
+    assert scan_table(spark, at("merged-checkpoint/seen_keys")).count() == 3
+    # Another checkpoint knows nothing of the first, so all files are taken up again.
+    jobs["ingested"](at("other-checkpoint"))
+    assert scan_table(spark, at("ingested")).count() == 6
