@@ -117,6 +117,12 @@ def first_n(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return inputs.aircraft(spark, data_dir).orderBy("icao24").limit(n)
 
 
+def registry_built_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver aircraft per year in which they were built; those without a date are left out."""
+    built = inputs.aircraft(spark, data_dir).where("built is not null")
+    return built.groupBy(F.year(F.to_date("built")).alias("year")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each cleaned update into stored Silver aircraft: replace matches, insert new."""
     path = f"{run_folder(spark, 'upsert')}/silver/aircraft_metadata"

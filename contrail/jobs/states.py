@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.jobs import inputs
-from contrail.operators import cleaning, metrics, movements, quality
+from contrail.operators import cleaning, metrics, movements, quality, traffic_map
 from contrail.operators.merge import merge_insert_new
 from contrail.plans import layers
 from contrail.session import run_folder
 from contrail.sources import payloads
 from contrail.sources import tables
-from contrail.sources.tables import scan_table, sink_append
+from contrail.sources.tables import scan_table, sink_append, written
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,32 @@ def build_flights(spark: SparkSession, data_dir: str, max_gap_hours: float = 3)
     return movements.flights(inputs.silver(spark, data_dir), max_gap_hours)
 
 
+def build_flight_tracks(spark: SparkSession, data_dir: str, max_gap_hours: float = 3) -> DataFrame:
+    """The path of every flight, as lists of times and coordinates, with its length."""
+    return traffic_map.flight_tracks(inputs.silver(spark, data_dir), max_gap_hours)
+
+
+def find_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airfields, located by where aircraft stand on the ground."""
+    return traffic_map.find_airfields(inputs.silver(spark, data_dir))
+
+
+def flight_routes(spark: SparkSession, data_dir: str, max_gap_hours: float = 3) -> DataFrame:
+    """Flights between each pair of airfields, for flights seen on the ground at both ends."""
+    columns = ["icao24", "snapshot_time", "last_contact", "on_ground", "longitude", "latitude"]
+    return traffic_map.flight_routes(written(inputs.silver(spark, data_dir).select(columns), "positions"), max_gap_hours)
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of aircraft closer in the air than 5 nautical miles and 1,000 feet."""
+    return traffic_map.close_encounters(inputs.silver(spark, data_dir))
+
+
+def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far fewer or far more rows than is usual for that hour of the day."""
+    return metrics.traffic_alerts(inputs.silver(spark, data_dir))
+
+
 def last_known_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest state of every aircraft, kept in a table that stored Silver updates."""
     folder = run_folder(spark, "last-known")

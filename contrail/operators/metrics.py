@@ -274,14 +274,20 @@ def equal_width_histogram(df: DataFrame, column: str, keep: Column, bins: int =
     ).orderBy("bin")
 
 
+def has_position() -> Column:
+    """Rows with both coordinates, within their ranges."""
+    return F.coalesce(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90), F.lit(False))
+
+
+def grid_cell(cell: float, longitude: str = "longitude", latitude: str = "latitude") -> list[Column]:
+    """lon_bin and lat_bin of a position; the top edges 180 and 90 join the last cell."""
+    return [F.least(F.floor(F.col(c) / F.lit(cell)), F.floor(F.lit(top / cell - 1))).cast("int").alias(name)
+            for c, top, name in ((longitude, 180.0, "lon_bin"), (latitude, 90.0, "lat_bin"))]
+
+
 def position_density(df: DataFrame, cell: float = 10.0) -> DataFrame:
     """Rows per longitude-latitude cell; the top edges 180 and 90 join the last cell."""
-    lon, lat = F.col("longitude"), F.col("latitude")
-    valid = lon.isNotNull() & lat.isNotNull() & lon.between(-180, 180) & lat.between(-90, 90)
-    lon_bin = F.least(F.floor(lon / F.lit(cell)), F.floor(F.lit(180.0 / cell - 1))).cast("int")
-    lat_bin = F.least(F.floor(lat / F.lit(cell)), F.floor(F.lit(90.0 / cell - 1))).cast("int")
-    return df.where(valid).groupBy(lon_bin.alias("lon_bin"), lat_bin.alias("lat_bin")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"))
+    return df.where(has_position()).groupBy(*grid_cell(cell)).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def velocity_altitude_density(df: DataFrame, altitude_cell: float = 1000.0, speed_cell: float = 25.0) -> DataFrame:
@@ -317,3 +323,24 @@ def daily_traffic(gold: DataFrame) -> DataFrame:
     return totals.select(
         "day", "n_rows", "n_aircraft", "airborne", "grounded", "unknown", "avg_velocity", "avg_baro_altitude",
         F.coalesce("top_country", F.lit(NO_COUNTRY)).alias("top_country"), "top_model", "n_enriched")
+
+
+def traffic_alerts(states: DataFrame, days: int = 7) -> DataFrame:
+    """Hours with less than half or more than twice the usual rows for that hour of the day.
+
+    Usual is the median of the same hour on the ``days`` days before (an odd number), where an
+    hour without rows counts 0. Each hour's count is handed on to the days after it, so hours
+    without rows are judged too and no grid of hours is laid out. What is sorted together is one
+    row per hour of data.
+    """
+    hours = states.groupBy(F.date_trunc("hour", "snapshot_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.where(F.col("hour").isNotNull()).withColumn("newest", F.max("hour").over(Window.partitionBy(F.lit(0))))
+    handed = hours.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
+        "hour", F.col("hour") + F.make_dt_interval("day")).where("hour <= newest")
+    before = F.sort_array(F.collect_list(F.when(F.col("day") > 0, F.col("n"))), asc=False)
+    judged = handed.groupBy("hour").agg(
+        F.coalesce(F.max(F.when(F.col("day") == 0, F.col("n"))), F.lit(0)).alias("n_rows"),
+        F.try_element_at(before, F.lit(days // 2 + 1)).alias("usual_rows"))
+    alert = (F.when(2 * F.col("n_rows") < F.col("usual_rows"), "low").when(F.col("n_rows") > 2 * F.col("usual_rows"), "high"))
+    return judged.select(F.date_format("hour", "yyyy-MM-dd-HH").alias("snapshot_hour"), "n_rows", "usual_rows",
+                         alert.alias("alert")).where(F.col("alert").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contrail.sources import versions
@@ -16,29 +16,44 @@ LAST_STATE_ORDER = ["snapshot_time", "last_contact", "time_position", "callsign"
                     "baro_altitude", "on_ground", "velocity", "true_track", "squawk"]
 
 
-def flights(states: DataFrame, max_gap_hours: float = 3) -> DataFrame:
-    """One row per flight: consecutive times in the air of one aircraft.
+def in_time(*keys: str) -> WindowSpec:
+    """One aircraft's times in order, or those of a part of them."""
+    return Window.partitionBy("icao24", *keys).orderBy("snapshot_time")
+
+
+def timeline(states: DataFrame, max_gap_hours: float = 3, **figures: Column) -> DataFrame:
+    """Every time at which an aircraft is known to be on the ground or in the air, in flights.
 
     At one snapshot time an aircraft is on the ground if any of its rows says so, else in the
     air if any says that; other times are ignored. A time on the ground or a gap of more than
-    ``max_gap_hours`` ends a flight. ``took_off`` and ``landed`` tell whether the aircraft was
-    seen on the ground within that gap before and after. Rows without an address and those of
-    the placeholder address are left out, so one aircraft's times are all that one task sorts.
+    ``max_gap_hours`` ends a flight. Airborne times with equal icao24 and ``flight`` belong to one
+    flight. ``off`` and ``on`` mark times whose neighbour before or after is on the ground within
+    that gap. ``figures`` are further aggregates of an aircraft's rows at one time. Rows without
+    an address and those of the placeholder address are left out, so one aircraft's times are
+    all that one task sorts.
     """
     known = states.where(F.col("icao24") != PLACEHOLDER)
-    name = F.nullif(F.trim("callsign"), F.lit(""))
     times = known.groupBy("icao24", "snapshot_time").agg(
-        F.max("on_ground").alias("grounded"), F.collect_set(name).alias("names"), F.max("baro_altitude").alias("altitude"))
+        F.max("on_ground").alias("grounded"), *[figure.alias(name) for name, figure in figures.items()])
     times = times.where(F.col("grounded").isNotNull()).withColumn("second", F.unix_micros("snapshot_time") / 1e6)
-    order = Window.partitionBy("icao24").orderBy("snapshot_time")
     gap = max_gap_hours * 3600
-    before = F.coalesce(F.col("second") - F.lag("second").over(order) <= gap, F.lit(False))
-    after = F.coalesce(F.lead("second").over(order) - F.col("second") <= gap, F.lit(False))
+    before = F.coalesce(F.col("second") - F.lag("second").over(in_time()) <= gap, F.lit(False))
+    after = F.coalesce(F.lead("second").over(in_time()) - F.col("second") <= gap, F.lit(False))
     times = times.withColumns({
-        "off": before & F.lag("grounded").over(order), "on": after & F.lead("grounded").over(order),
-        "starts": ~before | F.lag("grounded").over(order)})
-    numbered = times.where(~F.col("grounded")).withColumn("flight", F.count_if("starts").over(order))
-    joined = numbered.groupBy("icao24", "flight").agg(
+        "off": before & F.lag("grounded").over(in_time()), "on": after & F.lead("grounded").over(in_time()),
+        "starts": ~F.col("grounded") & (~before | F.lag("grounded").over(in_time()))})
+    return times.withColumn("flight", F.count_if("starts").over(in_time())).drop("second", "starts")
+
+
+def flights(states: DataFrame, max_gap_hours: float = 3) -> DataFrame:
+    """One row per flight: consecutive times in the air of one aircraft, as ``timeline`` joins them.
+
+    ``took_off`` and ``landed`` tell whether the aircraft was seen on the ground within the gap
+    before and after.
+    """
+    name = F.nullif(F.trim("callsign"), F.lit(""))
+    times = timeline(states, max_gap_hours, names=F.collect_set(name), altitude=F.max("baro_altitude"))
+    joined = times.where(~F.col("grounded")).groupBy("icao24", "flight").agg(
         F.min("snapshot_time").alias("first_seen"), F.max("snapshot_time").alias("last_seen"),
         F.count(F.lit(1)).alias("n_snapshots"), F.max("off").alias("took_off"), F.max("on").alias("landed"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("callsigns"),

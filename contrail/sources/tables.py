@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import require_non_empty
+from contrail.session import run_folder
 from contrail.sources import versions
 
 
@@ -27,6 +28,16 @@ def scan_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     return versions.read(spark, path, version)
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared root and read them back.
+
+    Such an intermediate table outlives a lost executor.
+    """
+    folder = run_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def sink_overwrite(df: DataFrame, path: str, stage: str, partition_by: list[str] | None = None,
                    guard: DataFrame | None = None, notes: dict | None = None) -> int:
     """Replace a table with ``df``; an empty ``df`` raises before anything is written.
