@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from contrail.llm.words import chunks, grams, owners, word_hashes
 BITS = 64
 #: Word distances of the terms, and their weights.
 TERMS = (((0,), 1), ((0, 1), 2))
-#: Ranges of doc_id that documents are put in order by.
-RANGES = 256
+#: Fewest and most ranges of doc_id that documents are put in order by, and the documents of one
+#: range in between. Every task holds the limits of all ranges.
+FEWEST, MOST, IN_RANGE = 256, 20_000, 4_000
 
 
 def simhash(texts: list[bytes]) -> np.ndarray:
@@ -50,17 +52,21 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.bitwise_count(a ^ b) / BITS
 
 
-def in_order(documents: DataFrame, ranges: int = RANGES) -> DataFrame:
+def in_order(documents: DataFrame) -> DataFrame:
     """Partitions of whole doc_id ranges in order, each followed by the document after it.
 
     Adds _range and _ahead, which marks the rows that only follow a range. The first document
     follows the last one. Rows without doc_id come last; equal doc_ids are ordered by text.
     """
+    ranges = min(max(documents.count() // IN_RANGE, FEWEST), MOST)
     points = documents.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    points = sorted({int(p) for p in points})
-    listed = F.array(*map(F.lit, points)) if points else F.array().cast("array<long>")
-    place = F.when(F.col("doc_id").isNull(), len(points) + 1).otherwise(
-        F.size(F.filter(listed, lambda p: p <= F.col("doc_id"))))
+    points = np.array(sorted({int(p) for p in points}), np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(points, ids.to_numpy(np.int64), side="right"))
+
+    place = F.when(F.col("doc_id").isNull(), len(points) + 1).otherwise(range_of(F.coalesce("doc_id", F.lit(0))))
     placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("_range"))
     firsts = sorted((r["_range"], r["first"]) for r in
                     placed.groupBy("_range").agg(F.min("doc_id").alias("first")).collect())
@@ -128,12 +134,12 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
              "near_edited double, near_next double")
 
 
-def within_radius(fingerprints: DataFrame, radius: int = 3, spare: int = 3) -> DataFrame:
-    """All pairs (a, b) of different fingerprints, a < b, that differ in up to ``radius`` bits.
+def meetings(fingerprints: DataFrame, radius: int, spare: int) -> DataFrame:
+    """Ordered pairs (a, b) of different fingerprints that differ in up to ``radius`` bits, each once.
 
-    ``fingerprints`` has a long column fingerprint; nulls are ignored and repeats count once.
     The bits are cut into ``radius + spare`` blocks. Two fingerprints within the radius agree in
-    at least ``spare`` blocks, so they meet in the table that is keyed by those blocks.
+    at least ``spare`` blocks, so they meet in the table that is keyed by those blocks. Where
+    they meet in several tables, only the first counts.
     """
     blocks = radius + spare
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -144,7 +150,28 @@ def within_radius(fingerprints: DataFrame, radius: int = 3, spare: int = 3) -> D
     tables = known.select("fingerprint", F.posexplode(F.array(
         *(F.col("fingerprint").bitwiseAND(F.lit(k)) for k in keys))).alias("table", "key"))
     a, b = tables.alias("a"), tables.alias("b")
-    near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= radius
-    return (a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.fingerprint") < F.col("b.fingerprint")) & near)
-            .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct())
+    differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    first = F.coalesce(*(F.when(differ.bitwiseAND(F.lit(k)) == 0, i) for i, k in enumerate(keys)))
+    return a.join(b, (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key")) & (differ != 0)
+                  & (F.bit_count(differ) <= radius) & (F.col("a.table") == first)
+                  ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+
+
+def within_radius(fingerprints: DataFrame, radius: int = 3, spare: int = 2) -> DataFrame:
+    """All pairs (a, b) of different fingerprints, a < b, that differ in up to ``radius`` bits.
+
+    ``fingerprints`` has a long column fingerprint; nulls are ignored and repeats count once.
+    """
+    return meetings(fingerprints, radius, spare).filter("a < b")
+
+
+def with_near_counts(documents: DataFrame, radius: int = 3, spare: int = 2) -> DataFrame:
+    """``documents`` with n_near: how many other fingerprints lie within ``radius`` bits of a row's own.
+
+    ``documents`` is a stored result of ``fingerprint_documents``. Pairs are counted where they
+    meet and never written, so a block that very many fingerprints share costs time alone.
+    """
+    number = F.conv("fingerprint", 16, -10).cast("long")
+    counts = meetings(documents.select(number.alias("fingerprint")), radius, spare).groupBy("a").agg(F.count("*").alias("n_near"))
+    return (documents.withColumn("a", number).join(counts, "a", "left")
+            .select(*documents.columns, F.coalesce("n_near", F.lit(0)).alias("n_near")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (archives, fingerprints, mixing, near_duplicates, neighbours, packing, quality_rules, repeats,
                           sharding, token_counts, toxicity)
+from contrail.sources.tables import written
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,8 +33,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SimHash fingerprints of whole documents and of their edited texts."""
-    return fingerprints.fingerprint_documents(table(spark, data_dir, "documents"))
+    """SimHash fingerprints of whole documents and of their edited texts, and how many others are near."""
+    found = written(fingerprints.fingerprint_documents(table(spark, data_dir, "documents")), "fingerprints")
+    return fingerprints.with_near_counts(found)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.columns import keeps_columns
 from contrail.llm.spread import row_hash, running_start
-from contrail.llm.tables import written
+from contrail.sources.tables import written
 
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
@@ -157,6 +158,7 @@ def taken_words(documents: DataFrame) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+@keeps_columns("doc_id", "text", "source")
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix as documents: a row for each pass over a document, with the words that the pass takes.
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.llm.graph import components
+from contrail.llm.columns import keeps_columns
 from contrail.llm.spread import row_hash
-from contrail.llm.tables import written
 from contrail.llm.words import ODD, chunks, grams, mixed, word_hashes
+from contrail.operators.graph import components
+from contrail.sources.tables import written
 
 WIDTH = 5
 VALUES, CHUNKS = 64, 16
@@ -273,6 +274,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH)
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"), "text_key"))
 
 
+@keeps_columns("doc_id", "text")
 def without_near_duplicates(documents: DataFrame, percent: int = 75, width: int = WIDTH) -> DataFrame:
     """``documents`` with exactly one row of each component, the one with the smallest doc_id.
 

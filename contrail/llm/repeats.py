@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import written
+from contrail.llm.columns import keeps_columns
 from contrail.llm.words import Substrings, chunks
+from contrail.sources.tables import written
 
 LENGTH = 200
 #: Bytes of the strings whose smallest hash is the minimizer.
@@ -309,6 +310,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+@keeps_columns("doc_id", "text")
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``documents`` with the repeated strings cut from their texts.
 

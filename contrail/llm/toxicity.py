@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.columns import keeps_columns
 from contrail.llm.words import chunks, grams, owners, word_hashes
 
 #: Weights are addressed by this many bits of a feature's hash.
@@ -103,6 +104,7 @@ def score(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Data
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+@keeps_columns("doc_id", "text")
 def keep_clean(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The rows of ``documents`` whose score stays below 0.5, with their columns."""
     return with_scores(documents, labels, sample).filter("score < 0.5").drop("score")
@@ -130,5 +132,4 @@ def with_scores(documents: DataFrame, labels: DataFrame, sample: int) -> DataFra
                 scores = 1 / (1 + np.exp(-sums))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
-    documents = documents.drop("score")
     return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField("score", T.DoubleType())]))

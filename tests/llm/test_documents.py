@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from contrail.llm import (fingerprints, mixing, near_duplicates, packing, repeats, sharding,
                           token_counts, toxicity)
-from contrail.llm.graph import components
+from contrail.operators.graph import components
 from contrail.llm.spread import running_start
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,6 +43,23 @@ def test_every_operator_takes_an_empty_table(no_documents, spark):
     assert toxicity.score(no_documents, labels).count() == 0
 
 
+def test_columns_with_any_name_are_carried_along(spark, odd_documents):
+    """The other columns bear names that the operators use inside."""
+    names = ["doc", "text_key", "runs", "size", "row", "all_key", "taken", "_words", "_size", "_hash", "_row", "score", "node", "component",
+             "source_size", "target", "slot", "words", "minimizer", "carried_0", "a.b"]
+    documents = odd_documents.select("doc_id", "text", "source").toDF("doc_id", "Text", "source")
+    documents = documents.select("*", *(F.lit(n).alias(n) for n in names))
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    plain = documents.select("doc_id", "Text", "source")
+    for operator in (lambda d: toxicity.keep_clean(d, labels), near_duplicates.without_near_duplicates, repeats.without_repeats,
+                     mixing.mixed_documents):
+        found = operator(documents)
+        assert found.columns == documents.columns
+        rows = found.collect()
+        assert rows and all(list(r[3:]) == names for r in rows)
+        assert len(rows) == operator(plain).count()
+
+
 # Near duplicates
 
 def brute_components(rows):
@@ -199,7 +217,21 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
     expected = {(min(a, b), max(a, b)) for i, a in enumerate(prints.tolist()) for b in prints[:i].tolist()
                 if a != b and bin((a ^ b) & (2**64 - 1)).count("1") <= 3}
     rows = spark.createDataFrame([(p,) for p in prints.tolist()] + [(None,), (int(prints[0]),)], "fingerprint long")
-    assert {(r.a, r.b) for r in fingerprints.within_radius(rows, 3).collect()} == expected
+    found = [(r.a, r.b) for r in fingerprints.within_radius(rows, 3).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    near = Counter(p for pair in expected for p in pair)
+    named = rows.dropna().selectExpr("lpad(lower(hex(fingerprint)), 16, '0') fingerprint", "fingerprint number")
+    counted = fingerprints.with_near_counts(named).collect()
+    assert len(counted) == len(prints) + 1 and max(near.values()) > 0
+    assert all(r.n_near == near[r.number] for r in counted)
+
+
+def test_documents_are_ordered_alike_in_any_number_of_ranges(spark, monkeypatch):
+    rows = [(i * 7919 % 100_003, f"text {i} " * (i % 5)) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(fingerprints.fingerprint_documents(documents).collect())
+    monkeypatch.setattr(fingerprints, "FEWEST", 3)
+    assert Counter(fingerprints.fingerprint_documents(documents).collect()) == found
 
 
 # Mixing
@@ -324,4 +356,4 @@ def test_toxicity_learns_from_the_training_rows_only(spark):
 def test_toxicity_without_labels_rejects_nothing(odd_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score(odd_documents, labels).collect()} == {0.0}
-    assert toxicity.keep_clean(odd_documents.drop("score"), labels).count() == odd_documents.count()
+    assert toxicity.keep_clean(odd_documents, labels).count() == odd_documents.count()
