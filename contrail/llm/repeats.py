@@ -8,6 +8,10 @@ holds nothing repeated, equal stretches are one with a weight, and the rest meet
 There the texts of many stretches are joined and their suffixes sorted. Breadth-first backward
 extension on the Burrows-Wheeler transform finds where neighbouring suffixes have 0, 1, 2, ...
 bytes in common and stops below ``length``: what it leaves unsplit shares at least that much.
+
+Where too many different stretches share a minimizer, as around a very common line, their texts
+go through the same steps again with longer strings as minimizers, which tell them apart by what
+surrounds that line. At full length a minimizer is one string and its copies.
 """
 
 from __future__ import annotations
@@ -26,12 +30,11 @@ from contrail.llm.words import Substrings, chunks
 from contrail.sources.tables import written
 
 LENGTH = 200
-#: Bytes of the strings whose smallest hash is the minimizer.
+#: Bytes of the strings whose smallest hash is the minimizer, at first.
 INNER = 48
 #: Bytes of text whose suffixes are sorted together.
 BATCH = 1 << 19
-#: Distinct stretches of one minimizer that a task compares; the strings of larger groups are
-#: counted by their digests.
+#: Distinct stretches of one minimizer that a task compares; larger groups are divided again.
 GROUP = 10_000
 #: Ends every stretch; UTF-8 never holds this byte.
 STOP = 0xFF
@@ -46,7 +49,7 @@ def sliding(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - step)], values[width - step:]) if step < width else values
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], length: int, inner: int) -> tuple[np.ndarray, ...]:
     """Text, minimizer, digest, start and size of every stretch, and if it holds its minimizer twice."""
     sizes = np.array([len(t) for t in texts])
     kept = np.flatnonzero(sizes >= length)
@@ -55,13 +58,15 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         return none, none, none, none, none, none.astype(bool)
     data = np.frombuffer(b"".join([texts[i] for i in kept]), np.uint8)
     limits = np.r_[0, np.cumsum(sizes[kept])]
-    inner = min(INNER, length)
     strings = Substrings(data)
     hashes = (strings.sums[inner:] - strings.sums[:-inner]) * strings.back[:len(data) - inner + 1]
     smallest = sliding(hashes, length - inner + 1)
     # Strings that reach into the next text belong to no stretch.
     starts = np.union1d(np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, np.r_[limits[:-1], limits[1:] - length + 1])
     starts = starts[starts < len(smallest)]
+    # Long runs of one minimizer, as in rows of dashes, become equal pieces of ``length`` strings.
+    pieces = -(-np.diff(np.r_[starts, len(smallest)]) // length)
+    starts = np.repeat(starts, pieces) + length * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     owner = np.searchsorted(limits, starts, side="right") - 1
     ends = np.r_[starts[1:], len(smallest)] - 1 + length
     inside = ends <= limits[owner + 1]
@@ -165,20 +170,21 @@ def covered(at: np.ndarray, owner: np.ndarray, n: int, length: int) -> list[list
     return out
 
 
-def find_stretches(documents: DataFrame, length: int) -> DataFrame:
+def find_stretches(texts: DataFrame, length: int, inner: int) -> DataFrame:
+    """The stretches of each text, which count as often as the text's weight says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
             for a, b in chunks(texts):
-                row, *found = stretches(texts[a:b], length)
+                row, *found = stretches(texts[a:b], length, inner)
                 rows = pa.array(row + a)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(rows), batch.column("text_key").take(rows),
+                    [batch.column("doc").take(rows), batch.column("text_key").take(rows), batch.column("weight").take(rows),
                      *(pa.array(c, kind) for c, kind in zip(found, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]))],
-                    ["doc", "text_key", "minimizer", "digest", "start", "size", "twice"])
+                    ["doc", "text_key", "weight", "minimizer", "digest", "start", "size", "twice"])
 
-    return documents.select("doc", "text_key", "text").mapInArrow(
-        run, "doc long, text_key long, minimizer long, digest long, start int, size int, twice boolean")
+    return texts.select("doc", "text_key", "weight", "text").mapInArrow(
+        run, "doc long, text_key long, weight long, minimizer long, digest long, start int, size int, twice boolean")
 
 
 def cut_out(held: DataFrame) -> DataFrame:
@@ -186,8 +192,7 @@ def cut_out(held: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[], [], [], []]
-            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                data = text.encode()
+            for data, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 for w in wanted:
                     for column, value in zip(out, (w["minimizer"], w["digest"], w["weight"], data[w["start"]:w["start"] + w["size"]])):
                         column.append(value)
@@ -223,44 +228,32 @@ def compare(parts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "minimizer long, digest long, runs array<int>"))
 
 
-def compare_digests(parts: DataFrame, length: int) -> DataFrame:
-    """The same for the largest groups, whose strings are counted one by one."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for m, d, w, p in zip(*(c.to_pylist() for c in batch.columns)):
-                keys = [hashlib.blake2b(p[i:i + length], digest_size=16).digest() for i in range(len(p) - length + 1)]
-                n = len(keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([m] * n, pa.int64()), pa.array([d] * n, pa.int64()), pa.array([w] * n, pa.int64()),
-                     pa.array(range(n), pa.int32()), pa.array(keys, pa.binary())],
-                    ["minimizer", "digest", "weight", "at", "string"])
-
-    each = parts.dropDuplicates(["minimizer", "digest"]).mapInArrow(
-        strings, "minimizer long, digest long, weight long, at int, string binary")
-    often = each.groupBy("string").agg(F.sum("weight").alias("n")).filter("n > 1").select("string")
-    hits = each.join(often, "string").select("minimizer", "digest", F.array("at", F.col("at") + length).alias("run"))
-    return hits.groupBy("minimizer", "digest").agg(F.flatten(F.collect_list("run")).alias("runs"))
-
-
-def repeated_spans(texts: DataFrame, length: int, group: int = GROUP) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, inner: int = INNER, group: int = GROUP) -> DataFrame:
     """Ends of the repeated runs of each text: doc, text_key and runs (from, to, ... in any order).
 
-    ``texts`` has doc and text_key, which together name a text, and text.
+    ``texts`` has doc and text_key, which together name a text, its bytes in text, and weight,
+    how often the row counts.
     """
-    every = written(find_stretches(texts, length), "stretches")
-    again = (every.groupBy("minimizer").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
+    inner = min(inner, length)
+    every = written(find_stretches(texts, length, inner), "stretches")
+    again = (every.groupBy("minimizer").agg(F.sum("weight").alias("n"), F.max("twice").alias("twice"))
              .filter("n > 1 or twice").select("minimizer"))
     places = written(every.join(again, "minimizer"), "shared-stretches")
 
     distinct = places.groupBy("minimizer", "digest").agg(
-        F.count("*").alias("weight"), F.min(F.struct("text_key", "doc", "start", "size")).alias("at"))
+        F.sum("weight").alias("weight"), F.min(F.struct("text_key", "doc", "start", "size")).alias("at"))
     wanted = distinct.groupBy("at.text_key", "at.doc").agg(F.collect_list(F.struct(
         "minimizer", "digest", "weight", "at.start", "at.size")).alias("wanted"))
     parts = written(cut_out(texts.join(wanted, ["text_key", "doc"])), "stretch-texts")
     large = parts.groupBy("minimizer").agg(F.count("*").alias("n")).filter(F.col("n") > group).select("minimizer")
-    large = written(large, "large-groups")
-    runs = compare(parts.join(large, "minimizer", "left_anti"), length).unionByName(
-        compare_digests(parts.join(large, "minimizer", "left_semi"), length))
+    if inner == length or (large := written(large, "large-groups")).isEmpty():
+        runs = compare(parts, length)
+    else:
+        crowded = parts.join(large, "minimizer", "left_semi").dropDuplicates(["minimizer", "digest"])
+        crowded = crowded.select(F.col("minimizer").alias("doc"), F.col("digest").alias("text_key"), "weight", F.col("part").alias("text"))
+        divided = repeated_spans(written(crowded, "crowded-stretches"), length, 2 * inner, group)
+        runs = compare(parts.join(large, "minimizer", "left_anti"), length).unionByName(
+            divided.select(F.col("doc").alias("minimizer"), F.col("text_key").alias("digest"), "runs"))
 
     return places.join(written(runs, "repeated-runs"), ["minimizer", "digest"]).groupBy("doc", "text_key").agg(
         F.flatten(F.collect_set(F.transform("runs", lambda r: r + F.col("start")))).alias("runs"))
@@ -271,7 +264,8 @@ def with_spans(documents: DataFrame, length: int) -> DataFrame:
     texts = documents.withColumns({
         "text": F.coalesce("text", F.lit("")), "doc": F.coalesce("doc_id", F.lit(-(1 << 63)))}).withColumn(
         "text_key", F.xxhash64("text"))
-    return texts.join(repeated_spans(texts.select("doc", "text_key", "text"), length), ["doc", "text_key"], "left")
+    data = texts.select("doc", "text_key", F.col("text").cast("binary").alias("text"), F.lit(1).cast("long").alias("weight"))
+    return texts.join(repeated_spans(data, length), ["doc", "text_key"], "left")
 
 
 def without(data: bytes, runs: list[int] | None) -> tuple[bytes, int]:

@@ -150,10 +150,15 @@ def test_repeats_match_a_count_of_all_strings(odd_documents, length):
     assert found == brute_repeats(texts_of(odd_documents), length)
 
 
-def test_large_groups_are_counted_by_digests(odd_documents, monkeypatch):
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (1,))
-    found = Counter(map(tuple, repeats.remove_repeats(odd_documents, 50).collect()))
-    assert found == brute_repeats(texts_of(odd_documents), 50)
+def test_large_groups_are_divided(odd_documents, spark, monkeypatch):
+    """Among them one very common line, with and without the same surroundings, and rows of dashes."""
+    rng = random.Random(8)
+    line, ends = "this line stands in almost every document of the table ", ["same end " * 4, "other end " * 5]
+    rows = [(i, f"{rng.random()} {rng.choice(['before ', ''])}{line}{rng.choice([*ends, str(rng.random()) * 3])}" + "-" * (i * 3)) for i in range(120)]
+    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (12, 3))
+    for documents in (odd_documents, spark.createDataFrame(rows, "doc_id long, text string")):
+        found = Counter(map(tuple, repeats.remove_repeats(documents, 50).collect()))
+        assert found == brute_repeats(texts_of(documents), 50)
 
 
 def test_cut_texts_keep_whole_characters_and_columns(odd_documents):
