@@ -24,18 +24,24 @@ from contrail.schemas import LANDED_FILE_SCHEMA
 from contrail.sources import payloads, versions
 from contrail.sources.tables import scan_table, table_exists
 
-#: Files of one batch, so that a backlog is worked off in steps of bounded size.
-FILES_PER_BATCH = 1000
+#: Bytes of new files that one batch takes up, so that a backlog is worked off in steps of
+#: bounded size. Every batch reads and writes the whole state and adds to the stored tables,
+#: so their number follows the data and not how many small files it came in.
+BYTES_PER_BATCH = 512 << 20
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, source: str = "records",
-                  max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Streaming DataFrame of landed files in the landed-file layout."""
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BYTES_PER_BATCH) -> DataFrame:
+    """Streaming DataFrame of landed files in the landed-file layout.
+
+    A batch is limited by the bytes of its files, or by their number if that is given.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    limit = ({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger
+             else {"maxBytesPerTrigger": max_bytes_per_trigger})
     if source == "json":
-        return payloads.read_landed_files(spark, landing_dir, stream=True, max_files_per_trigger=max_files_per_trigger)
-    return (spark.readStream.schema(LANDED_FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+        return payloads.read_landed_files(spark, landing_dir, stream=True, **limit)
+    return spark.readStream.schema(LANDED_FILE_SCHEMA).options(**limit).parquet(landing_dir)
 
 
 def silver_rows(landed: DataFrame) -> DataFrame:
@@ -53,7 +59,11 @@ def _each_batch(rows: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame
                 mode: str = "append") -> None:
     """Call ``store`` with each batch, the id that the stream has by its checkpoint, and the batch number."""
     def apply(batch: DataFrame, number: int) -> None:
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        context = batch.sparkSession.sparkContext
+        stream = context.getLocalProperty("sql.streaming.queryId")
+        if mode != "append":
+            # State lies in many small partitions; one task per core goes through them.
+            batch = batch.coalesce(context.defaultParallelism)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store(batch, f"stream {stream}", number)

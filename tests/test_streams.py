@@ -117,3 +117,24 @@ def test_half_written_batches_are_completed_and_a_new_checkpoint_starts_from_not
     # Another checkpoint knows nothing of the first, so all files are taken up again.
     jobs["ingested"](at("other-checkpoint"))
     assert scan_table(spark, at("ingested")).count() == 6
+
+
+def test_batches_are_limited_by_bytes_not_by_the_number_of_files(spark, scratch_dir):
+    at = lambda name: os.path.join(scratch_dir, name)
+    # Made-up snapshots of one state each, many more than there are bytes for a second batch.
+    body = '{"time":1704067200,"states":[["abc%03x","X1      ","Spain",1,2,1.0,2.0,3.0,true,0,0,0,null,4,null,false,0]]}'
+    for i in range(1100):
+        land(at("landing"), f"{i}.json", body % i)
+    ingest.hourly_status_stream(spark, at("landing"), at("state"), at("ckpt"), source="json")
+    assert [(r.n_rows, r.n_aircraft) for r in ingest.hourly_status_view(spark, at("state")).collect()] == [(1100, 1100)]
+    assert [name for name in os.listdir(at("ckpt/commits")) if name.isdigit()] == ["0"]
+
+
+def test_a_backlog_beyond_the_limit_takes_several_batches(spark, scratch_dir):
+    at = lambda name: os.path.join(scratch_dir, name)
+    for i, body in enumerate(small_case.SNAPSHOT_BODIES[:2]):
+        land(at("landing"), f"{i}.json", body)
+    ingest.top_countries_stream(spark, at("landing"), at("result"), at("ckpt"), source="json", max_bytes_per_trigger=1)
+    got = [tuple(r) for r in ingest.top_countries_view(spark, at("result")).collect()]
+    assert got == [tuple(r) for r in metrics.top_k(batch_rows(spark, at("landing")), "origin_country").collect()]
+    assert len([name for name in os.listdir(at("ckpt/commits")) if name.isdigit()]) == 2
