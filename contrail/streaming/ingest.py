@@ -37,6 +37,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, source: str = "records"
     A batch is limited by the bytes of its files, or by their number if that is given.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Many small files are listed by a few tasks per core; by default each file gets a task of its own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     limit = ({"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger
              else {"maxBytesPerTrigger": max_bytes_per_trigger})
     if source == "json":
