@@ -147,6 +147,14 @@ def hourly_status_view(spark: SparkSession, result_dir: str) -> DataFrame:
     return scan_table(spark, result_dir)
 
 
+def _unseen(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose key no other batch brought. The keys are shuffled: as a broadcast, all
+    of them would pass through the driver with every batch."""
+    return new.alias("new").join(seen.hint("merge").alias("seen"), F.expr(
+        "new.icao24 <=> seen.icao24 AND new.snapshot_time = seen.snapshot_time "
+        "AND NOT new.extraction_timestamp <=> seen.extraction_timestamp"), "left_anti")
+
+
 def merge_new_states_stream(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint_dir: str,
                             **source_options) -> None:
     """Store each snapshot of each aircraft once, however late a repeated file lands.
@@ -166,9 +174,7 @@ def merge_new_states_stream(spark: SparkSession, landing_dir: str, silver_dir: s
                 return
             hours = [r[0] for r in batch.select("snapshot_hour").distinct().collect()]
             seen = scan_table(session, keys).where(F.col("snapshot_hour").isin(hours))
-            new = new.alias("new").join(seen.alias("seen"), F.expr(
-                "new.icao24 <=> seen.icao24 AND new.snapshot_time = seen.snapshot_time "
-                "AND NOT new.extraction_timestamp <=> seen.extraction_timestamp"), "left_anti")
+            new = _unseen(new, seen)
         _append_once(new, silver_dir, stream, number, ["snapshot_hour"])
         _append_once(new.select("icao24", "snapshot_time", "extraction_timestamp", "snapshot_hour").distinct(), keys,
                      stream, number, ["snapshot_hour"])

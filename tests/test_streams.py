@@ -138,3 +138,13 @@ def test_a_backlog_beyond_the_limit_takes_several_batches(spark, scratch_dir):
     got = [tuple(r) for r in ingest.top_countries_view(spark, at("result")).collect()]
     assert got == [tuple(r) for r in metrics.top_k(batch_rows(spark, at("landing")), "origin_country").collect()]
     assert len([name for name in os.listdir(at("ckpt/commits")) if name.isdigit()]) == 2
+
+
+def test_seen_keys_do_not_pass_through_the_driver(spark, scratch_dir):
+    land(os.path.join(scratch_dir, "landing"), "a.json", small_case.SNAPSHOT_BODIES[0])
+    rows = batch_rows(spark, os.path.join(scratch_dir, "landing"))
+    path = os.path.join(scratch_dir, "seen_keys")
+    versions.append(rows.select("icao24", "snapshot_time", "extraction_timestamp", "snapshot_hour"), path)
+    unseen = ingest._unseen(rows, scan_table(spark, path))
+    assert unseen.count() == rows.count() == 3
+    assert "Broadcast" not in unseen._jdf.queryExecution().executedPlan().toString()
