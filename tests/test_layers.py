@@ -9,7 +9,7 @@ from contrail.jobs import gold, inputs, states
 from contrail.operators import enrich, metrics
 from contrail.plans import etl, layers
 from contrail.schemas import AIRCRAFT_ATTRIBUTES, GOLD_COMPACT_COLUMNS
-from contrail.sources import versions
+from contrail.sources import payloads, versions
 from contrail.sources.tables import scan_table
 from tests import small_case
 from tests.conftest import rows_of, sf_dir
@@ -148,6 +148,20 @@ def test_incremental_runs_end_like_one_full_run(spark, scratch_dir, monkeypatch)
     assert not typed and before == {table: versions.numbers(spark, f"{scratch_dir}/runs/{table}") for table in etl.TABLES}
 
 
+def test_landed_files_are_parsed_once_and_by_several_tasks(spark, scratch_dir, monkeypatch):
+    parses = []
+    with_payload = payloads.with_payload
+
+    def parse(files, *body):
+        parses.append(files.select(F.spark_partition_id()).distinct().count())
+        return with_payload(files, *body)
+
+    monkeypatch.setattr(payloads, "with_payload", parse)
+    one_task = small_case.landed_files(spark).coalesce(1)
+    etl.run_etl(spark, small_case.registry_records(spark), None, one_task, scratch_dir, dt.datetime(2024, 1, 2), need_states=False)
+    assert len(parses) == 1 and parses[0] > 1
+
+
 def test_runs_that_stop_are_finished_by_later_ones(spark, scratch_dir, monkeypatch):
     records, landed = small_case.registry_records(spark), small_case.landed_files(spark)
     published = versions._publish
