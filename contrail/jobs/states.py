@@ -37,11 +37,14 @@ def build_silver_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, f"{folder}/silver/states")
 
 
-def store_silver(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Insert-only merge of the resolved Silver rows into the table at ``path``."""
+def store_silver(spark: SparkSession, data_dir: str, path: str, by_hour: bool = True) -> DataFrame:
+    """Insert-only merge of the resolved Silver rows into the table at ``path``.
+
+    A table that is only ever read whole needs no partition per hour, which takes a shuffle of all rows.
+    """
     source = inputs.silver(spark, data_dir)
     return merge_insert_new(spark, source, path, layers.SILVER_MERGE_PREDICATE,
-                            partition_by=["snapshot_hour"], prune_on="snapshot_hour")
+                            partition_by=["snapshot_hour"] if by_hour else None, prune_on="snapshot_hour")
 
 
 def merge_new_states(spark: SparkSession, data_dir: str) -> DataFrame:

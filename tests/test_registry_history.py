@@ -1,12 +1,14 @@
 """Versions of registry records and the join to the one valid at a time. Dumps are made up."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.jobs import gold, inputs, registry
 from contrail.operators.validity import join_as_of, merge_versions
+from contrail.plans import layers
 from contrail.sources import versions
 from tests.conftest import sf_dir
 
@@ -73,3 +75,20 @@ def test_restored_gold(spark):
     assert (first["n_rows"], first["n_enriched"]) == (third["n_rows"], third["n_enriched"]) and second["n_rows"] == first["n_rows"]
     assert [r["restored_from"] for r in (first, second, third)] == [None, None, 1]
     assert [r["is_current"] for r in (first, second, third)] == [False, False, True]
+
+
+def test_renewed_gold_is_gold_built_anew_without_a_shuffle_of_gold(spark, scratch_dir):
+    names = "icao24 string, manufacturername string, model string, typecode string, built date, owner string, engines string"
+    record = lambda key, model: (key, "M", model, None, None, None, None)
+    old = spark.createDataFrame([record("a", "old"), record("b", "same"), record("nan", "x")], names)
+    new = spark.createDataFrame([record("a", "new"), record("b", "same"), record("c", "added"), record("nan", "y")], names)
+    spark.createDataFrame([("a",), ("c",), ("nan",), ("a",)], "icao24 string").write.parquet(f"{scratch_dir}/changed")
+    changed = spark.read.parquet(f"{scratch_dir}/changed")
+    keys = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), ("d",), ("nan",), (None,)], "icao24 string")
+    states = inputs.silver(spark, sf_dir("odd")).limit(1).drop("icao24").crossJoin(keys)
+    versions.overwrite(layers.gold_states(states, old), f"{scratch_dir}/gold")
+    renewed = layers.renewed_gold(versions.read(spark, f"{scratch_dir}/gold"), new, changed)
+    assert contents(renewed) == contents(layers.gold_states(states, new))
+    plan = renewed._jdf.queryExecution().executedPlan().toString()
+    kinds = set(re.findall(r"(\w+) \[icao24#\d+\], \[icao24#\d+\], (Left\w+)", plan))
+    assert kinds == {("BroadcastHashJoin", "LeftSemi"), ("BroadcastHashJoin", "LeftAnti")}
